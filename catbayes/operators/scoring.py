@@ -161,10 +161,10 @@ def all_class_scores(vectors: DataFrame, priors: DataFrame, likelihoods: DataFra
                     F.coalesce("_hit", _start(F.col("prior"), log_space)).alias("score")))
 
 
-def smoothed_best_class(vectors: DataFrame, model, alphas: Sequence[float] = (1.0,),
-                        vec: str = "features") -> DataFrame:
-    """Additively smoothed prediction in log space:
-    ``by..., alpha, features, prediction, log_score``.
+def smoothed_class_scores(vectors: DataFrame, model, alphas: Sequence[float] = (1.0,),
+                          vec: str = "features") -> DataFrame:
+    """Additively smoothed log scores of every class:
+    ``by..., alpha, features, label, s``.
 
     Every position of the vector contributes
     ``(n(j,v,c) + a) / (n(c) + a * (V(j) + 1))`` with ``n(j,v,c) = 0`` when
@@ -204,9 +204,17 @@ def smoothed_best_class(vectors: DataFrame, model, alphas: Sequence[float] = (1.
                 / (F.col("n_c") + a * (c["V"] + 1))))
 
     alpha_list = F.array(*[F.lit(float(a)) for a in alphas])
-    per_alpha = pairs.select(
-        *keys, "label",
+    return pairs.select(
+        *by, "label", vec,
         F.inline(F.transform(alpha_list, lambda a: F.struct(a.alias("alpha"), log_score(a).alias("s")))))
+
+
+def smoothed_best_class(vectors: DataFrame, model, alphas: Sequence[float] = (1.0,),
+                        vec: str = "features") -> DataFrame:
+    """The best class under :func:`smoothed_class_scores`, ties to the
+    smallest label: ``by..., alpha, features, prediction, log_score``."""
+    by = list(model.by)
+    per_alpha = smoothed_class_scores(vectors, model, alphas, vec)
     best = per_alpha.groupBy(*by, "alpha", vec).agg(
         F.min(F.struct((-F.col("s")).alias("neg"), F.col("label"))).alias("best"))
     return best.select(*by, "alpha", vec, F.col("best.label").alias("prediction"),
