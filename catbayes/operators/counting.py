@@ -43,6 +43,24 @@ def feature_counts(labelled: DataFrame, by: Sequence[str] = (), vec: str = "feat
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def count_rows(labelled: DataFrame, by: Sequence[str] = (), vec: str = "features") -> DataFrame:
+    """Class and feature counts in one aggregation:
+    ``by..., kind, pos, value, label, n``.
+
+    Every row is exploded into its non-null cells plus one class cell, so a
+    single scan and a single shuffle produce both tables; kind is
+    ``'class'`` (pos and value null) or ``'value'``."""
+    cell = F.struct(F.lit(-1).alias("pos"), F.lit(None).cast("string").alias("value"))
+    cells_of = F.transform(F.col(vec), lambda v, i: F.struct(i.alias("pos"), v.alias("value")))
+    exploded = (labelled
+                .select(*by, "label", F.inline(F.concat(F.array(cell), cells_of)))
+                .where((F.col("pos") < 0) | F.col("value").isNotNull()))
+    counts = exploded.groupBy(*by, "pos", "value", "label").agg(F.count(F.lit(1)).alias("n"))
+    is_class = F.col("pos") < 0
+    return counts.select(*by, F.when(is_class, "class").otherwise("value").alias("kind"),
+                         F.when(~is_class, F.col("pos")).alias("pos"), "value", "label", "n")
+
+
 def pooled_pairs(labelled: DataFrame, vec: str = "features") -> DataFrame:
     """One row per feature occurrence, position dropped: ``value, label``.
 

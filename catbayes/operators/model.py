@@ -43,9 +43,15 @@ class CountModel:
     # -- construction -----------------------------------------------------
     @classmethod
     def fit(cls, labelled: DataFrame, by: Sequence[str] = (), vec: str = "features") -> "CountModel":
-        """Count a labelled DataFrame (``features array<string>``, ``label``)."""
+        """Count a labelled DataFrame (``features array<string>``, ``label``).
+
+        Class and feature counts come from one scan and one aggregation: each
+        row contributes its cells plus one class cell (position -1), and the
+        two tables are views of that single count table, so Spark computes
+        it once per query (the shuffle is reused by both consumers)."""
         by = tuple(by)
-        return cls(counting.class_counts(labelled, by), counting.feature_counts(labelled, by, vec), by)
+        rows = counting.count_rows(labelled, by, vec)
+        return cls.from_count_rows(rows, by)
 
     def merge(self, other: "CountModel") -> "CountModel":
         """Add the counts of two models key by key."""
@@ -112,13 +118,13 @@ class CountModel:
 
     # -- storage ----------------------------------------------------------
     def save(self, path: str, mode: str = "errorifexists") -> "CountModel":
-        """Write counts, priors and likelihoods as Parquet tables under
-        ``path`` and return the model read back from them.  The counts are
-        written first and the derived tables computed from the written
-        counts, so the training data is scanned once.  An existing model is
-        replaced only with ``mode="overwrite"``."""
-        self.classes.write.mode(mode).parquet(f"{path}/class_counts")
-        self.features.write.mode(mode).parquet(f"{path}/feature_counts")
+        """Write the counts (one table of class and value rows), priors and
+        likelihoods as Parquet tables under ``path`` and return the model
+        read back from them.  The counts are written first and the derived
+        tables computed from the written counts, so the training data is
+        scanned once.  An existing model is replaced only with
+        ``mode="overwrite"``."""
+        self.count_rows().write.mode(mode).parquet(f"{path}/counts")
         saved = CountModel.load(self.classes.sparkSession, path, self.by)
         saved.priors().write.mode(mode).parquet(f"{path}/priors")
         saved.likelihoods().write.mode(mode).parquet(f"{path}/likelihoods")
@@ -126,8 +132,7 @@ class CountModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, by: Sequence[str] = ()) -> "CountModel":
-        return cls(spark.read.parquet(f"{path}/class_counts"),
-                   spark.read.parquet(f"{path}/feature_counts"), tuple(by))
+        return cls.from_count_rows(spark.read.parquet(f"{path}/counts"), by)
 
 
 def probability_rows(model: CountModel) -> DataFrame:
