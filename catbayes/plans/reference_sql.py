@@ -16,10 +16,9 @@ FROM (SELECT line_id, {extra}
 WHERE len(f) >= 2
 """
 
-# The model of the training lines and the scores of the distinct test vectors.
-_MODEL_AND_SCORES = f"""
-tr AS ({_PARSED.format(table="train_lines", extra="")}),
-te AS ({_PARSED.format(table="test_lines", extra="landed_at,")}),
+# The model of the rows of ``tr`` and the scores of the distinct vectors of
+# ``te`` (both: line_id, features, label), with the verdicts of ``te``.
+_SCORING = """
 cc AS (SELECT label, count(*) AS n FROM tr GROUP BY label),
 pri AS (SELECT label, n::DOUBLE / (sum(n) OVER ())::DOUBLE AS prior FROM cc),
 fc AS (SELECT pos, value, label, count(*) AS n
@@ -36,11 +35,37 @@ sc AS (SELECT c.features, k.label,
        GROUP BY c.features, k.label, k.prior),
 best AS (SELECT features, label AS prediction FROM sc WHERE score > 0
          QUALIFY row_number() OVER (PARTITION BY features ORDER BY score DESC, label) = 1),
-verdicts AS (SELECT t.line_id, t.landed_at, t.features, t.label, b.prediction,
+verdicts AS (SELECT t.*, b.prediction,
                     coalesce(b.prediction = t.label, false) AS correct
              FROM te t LEFT JOIN best b USING (features))
 """
 
+# The model of the training lines and the scores of the distinct test vectors.
+_MODEL_AND_SCORES = f"""
+tr AS ({_PARSED.format(table="train_lines", extra="")}),
+te AS ({_PARSED.format(table="test_lines", extra="landed_at,")}),
+{_SCORING}"""
+
+# Raw comma lines cut at the last comma, rejoined with a tab and parsed as
+# labelled lines; line_id % 5 = 0 are test lines.
+_SURVEY_ROWS = """
+prep AS (SELECT line_id, regexp_replace(value, '\r$', '') AS t FROM survey_lines),
+joined AS (SELECT line_id, regexp_extract(t, '(?s)^(.*),', 1) || chr(9) || regexp_extract(t, '(?s)([^,]*)$', 1) AS value
+           FROM prep WHERE length(t) > 1 AND contains(t, ',')),
+rows AS (SELECT line_id, f[1:len(f) - 1] AS features, f[len(f)] AS label
+         FROM (SELECT line_id,
+                      string_split(regexp_replace(regexp_replace(value, '\r$', ''), '\t+$', ''), chr(9)) AS f
+               FROM joined)
+         WHERE len(f) >= 2),
+tr AS (SELECT * FROM rows WHERE line_id % 5 <> 0),
+te AS (SELECT * FROM rows WHERE line_id % 5 = 0),
+"""
+
+SURVEY_HOLDOUT_TALLY_SQL = f"""
+WITH {_SURVEY_ROWS}{_SCORING}
+SELECT correct, count(*) AS n FROM verdicts GROUP BY correct
+"""
+
 HOLDOUT_TALLY_SQL = f"""
 WITH {_MODEL_AND_SCORES}
 SELECT correct, count(*) AS n FROM verdicts GROUP BY correct

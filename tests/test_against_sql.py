@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from catbayes.plans import evaluation, reference_sql, training
+from catbayes.plans import evaluation, reference_sql, survey, training
 
 CASES = [
     (training.count_classes, reference_sql.CLASS_COUNTS_SQL),
@@ -24,6 +24,7 @@ CASES = [
     (evaluation.class_scores, reference_sql.CLASS_SCORES_SQL),
     (evaluation.tally_verdicts, reference_sql.VERDICT_TALLY_SQL),
     (evaluation.verify_label_agreement, reference_sql.LABEL_AGREEMENT_SQL),
+    (survey.survey_holdout_tally, reference_sql.SURVEY_HOLDOUT_TALLY_SQL),
 ]
 
 
