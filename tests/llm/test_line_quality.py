@@ -36,7 +36,7 @@ def test_lines():
 
 
 def test_documents_that_lose_too_much_are_rejected():
-    prose = "\n".join(f"Sentence number {i} says something new about topic {i * 7}." for i in range(12))
+    prose = "\n".join(f"Item{i} was a{i} b{i} c{i} and d{i}." for i in range(12))
     menu = " | ".join(f"Item{i}" for i in range(200))
     good, bad = dict(zip(NAMES, judge(prose))), dict(zip(NAMES, judge(f"{prose}\n{menu}")))
     assert good["kept"] and not bad["kept"] and not bad["base_failed"]
