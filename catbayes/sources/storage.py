@@ -1,35 +1,33 @@
 """Where jobs put what they write.
 
 Jobs write their side outputs (text files, saved models, quarantines) under a
-folder given by the caller.  When none is given they use a fresh folder below
-the session's checkpoint directory (``spark.checkpoint.dir``), which on a
-cluster is the shared folder every executor can reach.  Only a local-mode
-session without that setting gets a temporary folder of its own.
+folder given by the caller.  When none is given they use a new folder below
+the one that ``spark.checkpoint.dir`` names, which every executor can reach,
+or below the SQL warehouse where that setting is missing.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set on first use in local mode."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="catbayes-checkpoints-")
-    sc.setCheckpointDir(root)
-    return root
+def shared_root(spark: SparkSession) -> str:
+    """The folder shared by the driver and all executors."""
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job``."""
-    return f"{checkpoint_root(spark)}/catbayes-runs/{job}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/catbayes-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` as Parquet and read back: later steps start
+    from the files, so a lost executor costs no recomputation."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
