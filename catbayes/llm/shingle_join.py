@@ -5,13 +5,14 @@ document has its whole text as one.  Documents are linked when their sets
 overlap by at least ``SIMILAR`` percent of their union (Jaccard).  The join is
 exact and size-aware:
 
-* Sets are ordered rare shingles first.  Two linked sets of n and more
-  shingles share at least ``need(n)`` of them, hence one of their first
-  ``n - need(n) + 1`` and two of their first ``n - need(n) + 2``.
-* Small (light) sets enumerate all two-element subsets of that longer prefix
-  and meet under equal subsets.
+* Sets are ordered rare shingles first.  A set of n shingles shares at least
+  ``need(n)`` of them with any linked set, hence k of its first
+  ``n - need(n) + k``.
+* Small (light) sets enumerate all two-element subsets of that prefix for
+  k = 2 and meet under equal subsets.
 * Large (heavy) sets are entered in inverted lists under each shingle of the
-  shorter prefix, and the lists are scanned.
+  prefix for k = ``SHARED``; the lists are scanned, and sets that meet in
+  fewer than k lists, or too late in their order, need no test.
 * The boundary is the set size up to which enumerating subsets costs less than
   scanning lists, from the sizes and shingle frequencies of all documents.
   Sets that may have partners on both sides take part in both ways.
@@ -23,7 +24,8 @@ groups of copies at a cost in proportion to their size.  A last round tests
 every remaining pair of list members that are still apart, so no link between
 groups is missed.  Shingles stand for themselves by 64-bit hashes.
 
-Documents without words have an empty set and are linked with nothing.
+Documents without words have an empty set and are linked with nothing.  An id
+stands for one document: texts of rows that repeat it count as linked.
 """
 
 from __future__ import annotations
@@ -43,12 +45,20 @@ from catbayes.sources.storage import run_folder, written
 
 SHINGLE = 5
 SIMILAR = 75
+#: What scanning one list member costs, an entry shuffled to its list being 1.
+SCAN_COST = 0.05
+#: Lists in which two large sets must meet.
+SHARED = 4
 #: Rounds in which lists link their members to one of them.
 HUB_ROUNDS = 2
 #: Shingles that a task counts at a time.
-COUNTED = 4_000_000
+COUNTED = 1_000_000
 #: At most this many shingles are kept as frequent ones.
 FREQUENT = 1 << 20
+#: Documents whose list entries a task passes on at a time.
+ENTERED = 250
+#: Words of 64 bits in the filter for texts that a round needs.
+FILTER_WORDS = 1 << 20
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,7 +96,7 @@ def describe(text: str) -> tuple:
 def frequent_shingles(docs: DataFrame, n_shingles: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles found in many documents, sorted, with their counts.
 
-    Tasks count a few million shingles at a time and pass on those found three
+    Tasks count ``COUNTED`` shingles at a time and pass on those found three
     times; of their sums the ones above an even share of ``FREQUENT`` are kept,
     so there are never more than that."""
 
@@ -120,154 +130,184 @@ def cheapest_boundary(n_sets: dict[int, int], list_mates: float) -> int:
     save most against lists with ``list_mates`` other members on average."""
     best = saved = most = 0
     for n in sorted(n_sets):
-        lists = (n - need(n) + 1) * (1 + list_mates)
+        lists = (n - need(n) + min(SHARED, need(n))) * (1 + SCAN_COST * list_mates)
         saved += n_sets[n] * (lists - comb(n - need(n) + 2, 2))
         if saved > most:
             best, most = n, saved
     return best
 
 
-def signatures(shingles: np.ndarray, boundary: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """What a set is entered under: subsets, list shingles or both."""
+def signatures(shingles: np.ndarray, boundary: int,
+               frequent: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """What a set is entered under (subsets, list shingles or both) and, for a
+    list shingle, its place in the order of the set."""
     n = len(shingles)
     if n < 3:
-        return np.empty(0, np.uint64)  # linked with equal sets only
+        return np.empty(0, np.uint64), np.empty(0, np.int32)  # linked with equal sets only
     if len(frequent[0]):
         at = np.minimum(np.searchsorted(frequent[0], shingles), len(frequent[0]) - 1)
         counts = np.where(frequent[0][at] == shingles, frequent[1][at], 0)
         if counts.any():
             shingles = shingles[np.lexsort((shingles, counts))]
-    found = []
+    found, places = [], []
     if SIMILAR * n <= 100 * boundary:
         first, second = np.triu_indices(n - need(n) + 2, 1)
         low, high = np.minimum(shingles[first], shingles[second]), np.maximum(shingles[first], shingles[second])
         found.append((low * MIX) ^ high)
+        places.append(np.zeros(len(low), np.int32))
     if n > boundary:
-        found.append(shingles[:n - need(n) + 1])
-    return np.concatenate(found)
+        found.append(shingles[:n - need(n) + min(SHARED, need(n))])
+        places.append(np.arange(len(found[-1]), dtype=np.int32))
+    return np.concatenate(found), np.concatenate(places)
 
 
 def list_entries(docs: DataFrame, boundary: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(signature, digest, n) of all sets, the digest cut to 64 bits."""
+    """(signature, digest, place) of all sets, the digest cut to 64 bits."""
     known = docs.sparkSession.sparkContext.broadcast(frequent)  # at most FREQUENT entries
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text.as_py()) for text in batch["text"]]
-            entries = [signatures(s, boundary, known.value) for s in sets]
-            times = [len(e) for e in entries]
-            if sum(times):
+            for start in range(0, len(batch), ENTERED):
+                sets = [shingle_set(text.as_py()) for text in batch["text"][start:start + ENTERED]]
+                entries = [signatures(s, boundary, known.value) for s in sets]
                 digests = np.array([int.from_bytes(xxhash.xxh3_128_digest(s.tobytes())[:8], "big") for s in sets],
                                    np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_pydict({
-                    "signature": np.concatenate(entries).view(np.int64), "digest": np.repeat(digests, times),
-                    "n": np.repeat(np.array([len(s) for s in sets], np.int32), times)})
+                    "signature": np.concatenate([e for e, _ in entries]).view(np.int64),
+                    "digest": np.repeat(digests, [len(e) for e, _ in entries]),
+                    "place": np.concatenate([places for _, places in entries])})
 
-    return docs.select("text").mapInArrow(enter, "signature long, digest long, n int")
+    return docs.select("text").mapInArrow(enter, "signature long, digest long, place int")
 
 
-def sizes_match(a: Column, b: Column) -> Column:
-    return 100 * F.least(a, b) >= SIMILAR * F.greatest(a, b)
+def may_link() -> Column:
+    """Whether a meeting in a list counts for sets ``a`` and ``b``.  To be
+    linked they must share a number of shingles that depends on both sizes, so
+    they must meet early in the order of both."""
+    smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
+    shared = F.ceil(SIMILAR * (F.col("n_a") + F.col("n_b")) / (100 + SIMILAR))
+    early = lambda side: F.col(f"place_{side}") < F.col(f"n_{side}") - shared + SHARED
+    return (100 * smaller >= SIMILAR * larger) & early("a") & early("b")
 
 
-def pairs_with_hub(lists: DataFrame, turn: int) -> DataFrame:
-    """Each list's members with one of them, another one in each turn."""
-    hub = F.min(F.struct(F.xxhash64("doc", F.lit(turn)), "doc", "n", "component")).over(Window.partitionBy("signature"))
-    return (lists.withColumn("hub", hub)
-            .where((F.col("component") != F.col("hub.component")) & sizes_match(F.col("n"), F.col("hub.n")))
-            .select(F.col("hub.doc").alias("a"), F.col("doc").alias("b")))
+def candidate_pairs(met: DataFrame, boundary: int) -> DataFrame:
+    """Pairs (a, b) of documents that meet in as many lists as linked ones of
+    their sizes would, from one row (a, b, n_a, n_b) for each meeting."""
+    smaller = F.least("n_a", "n_b")
+    least = F.when(smaller <= boundary, 1).otherwise(F.least(F.lit(SHARED), F.ceil(SIMILAR * smaller / 100)))
+    return (met.groupBy("a", "b").agg(F.count("*").alias("times"), F.max(least).alias("least"))
+            .where("times >= least").select("a", "b"))
 
 
-def pairs_apart(lists: DataFrame) -> DataFrame:
+MEMBER = ("doc", "n", "place", "component")
+
+
+def met_with_hub(lists: DataFrame, turn: int) -> DataFrame:
+    """Each list's members with one of them: first with that in whose order the
+    list's shingle stands earliest, which is the one with the fewest shingles of
+    its own and so the likely origin of copies, in later turns with any."""
+    choice = F.col("place").cast("long") if turn == 0 else F.xxhash64("doc", F.lit(turn))
+    hub = F.min(F.struct(choice, *MEMBER)).over(Window.partitionBy("signature"))
+    both = lists.withColumn("hub", hub).select(
+        *(F.col(f"hub.{c}").alias(f"{c}_a") for c in MEMBER), *(F.col(c).alias(f"{c}_b") for c in MEMBER))
+    return both.where("component_a <> component_b").where(may_link()).select(
+        F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "n_a", "n_b")
+
+
+def met_apart(lists: DataFrame) -> DataFrame:
     """All pairs of members of a list that are in different groups."""
-    a, b = lists.alias("a"), lists.alias("b")
-    return a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.doc") < F.col("b.doc"))
-                  & (F.col("a.component") != F.col("b.component")) & sizes_match(F.col("a.n"), F.col("b.n"))
-                  ).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
+    a, b = (lists.select("signature", *(F.col(c).alias(f"{c}_{side}") for c in MEMBER)) for side in "ab")
+    return (a.join(b, "signature").where("doc_a < doc_b AND component_a <> component_b").where(may_link())
+            .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "n_a", "n_b"))
 
 
-def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``ids``, and a few others.
+
+    The ids are sent to the tasks as a filter of at most ``FILTER_WORDS``
+    words, so texts that are not needed are never shuffled."""
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(64 * FILTER_WORDS))
+    word, bit = lambda c: F.shiftright(slot(c), 6), lambda c: slot(c) % 64
+    filled = ids.select(word("id").alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"),
+                                                                 bit("id").cast("int")).alias("bits"))
+    words = filled.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return (docs.withColumn("word", word("doc_id")).join(F.broadcast(words), "word")
+            .where(F.getbit("bits", bit("doc_id").cast("int")) == 1).select("doc_id", "text"))
+
+
+def linked(pairs: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """The pairs whose texts are similar."""
 
     def test(a: pa.Array, b: pa.Array) -> pa.Array:
         last, left, results = None, None, []
-        for x, y in zip(a.to_pylist(), b.to_pylist()):
+        for x, y in zip(a, b):
             if x != last:
-                last, left = x, shingle_set(x)
-            results.append(are_similar(left, shingle_set(y)))
+                last, left = x, shingle_set(x.as_py())
+            results.append(are_similar(left, shingle_set(y.as_py())))
         return pa.array(results, pa.bool_())
 
+    pairs = written(pairs, f"{folder}/pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    texts = written(texts_of(docs, ids), f"{folder}/texts")
     return (pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
             .where(F.arrow_udf(test, "boolean")("text_a", "text_b")).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, folder: str) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): doc_id, ``text_hash``,
-    ``n_shingles`` and ``component_id``, the smallest doc_id of its group.
+    """For each row of ``docs`` (doc_id, text): doc_id, ``n_shingles`` and
+    ``component_id``, the smallest doc_id of its group.
 
-    Rows without an id belong to groups but never name them; such a group has
-    a null name.  Intermediate tables are written to ``folder``."""
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    Rows without an id belong to groups but never name them; a group of such
+    rows only has a null name.  Intermediate tables go to ``folder``."""
+    docs = docs.select("doc_id", "text")
     measure = per_text(describe, {"n": pa.int64(), "digest": pa.binary()}, "struct<n:bigint,digest:binary>")
-    sets = written(docs.withColumn("set", measure(F.col("text"))).select("doc_id", "text_hash", "set.*"),
+    sets = written(docs.select("doc_id", measure(F.col("text")).alias("set")).select("doc_id", "set.*"),
                    f"{folder}/sets")
-    of_docs = sets.where(F.col("digest").isNotNull())
-    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash")))
-    distinct = written(of_docs.groupBy("digest", "n").agg(first.alias("first"))
-                       .select("digest", "n", "first.*"), f"{folder}/distinct")
+    distinct = written(sets.where("digest IS NOT NULL").groupBy("digest", "n").agg(F.min("doc_id").alias("doc")),
+                       f"{folder}/distinct")
 
     sizes = {r.n: r["count"] for r in distinct.where("n BETWEEN 3 AND 1000").groupBy("n").count().collect()}
     total = sets.agg(F.sum("n")).first()[0] or 0
     frequent = frequent_shingles(docs, total)
-    mates = float((frequent[1].astype(float) ** 2).sum()) / max(1, total)
-    entries = list_entries(docs, cheapest_boundary(sizes, mates), frequent)
+    boundary = cheapest_boundary(sizes, float((frequent[1].astype(float) ** 2).sum()) / max(1, total))
     in_list = Window.partitionBy("signature")
-    shared = (entries.repartition("signature").dropDuplicates(["signature", "digest"])
-              .withColumn("shared", F.min("digest").over(in_list) != F.max("digest").over(in_list))
-              .where("shared").drop("shared"))
+    entries = (list_entries(docs, boundary, frequent).repartition("signature").dropDuplicates(["signature", "digest"])
+               .withColumn("shared", F.min("digest").over(in_list) != F.max("digest").over(in_list)).where("shared"))
     short = F.conv(F.substring(F.hex("digest"), 1, 16), 16, -10).cast("long")
-    members = distinct.where(F.col("doc_id").isNotNull()).select(
-        short.alias("digest"), F.col("doc_id").alias("doc"), "text_hash", F.col("n").alias("size"))
-    lists = written(shared.join(members, "digest").where("n = size").select("signature", "doc", "text_hash", "n"),
-                    f"{folder}/lists")
-    keys = lists.select(F.col("doc").alias("doc_id"), "text_hash").distinct()
-    texts = written(docs.join(keys, ["doc_id", "text_hash"]).select("doc_id", "text"), f"{folder}/texts")
-
-    lists = lists.drop("text_hash")
+    members = distinct.where("doc IS NOT NULL").select(short.alias("digest"), "doc", "n")
+    lists = written(entries.join(members, "digest").select("signature", "doc", "n", "place"), f"{folder}/lists")
+
     components = None
     for turn in range(HUB_ROUNDS + 1):
         now = lists.withColumn("component", F.col("doc"))
         if components is not None:
             now = (lists.join(components, lists.doc == components.node, "left")
-                   .select("signature", "doc", "n", F.coalesce("component", "doc").alias("component")))
+                   .select("signature", "doc", "n", "place", F.coalesce("component", "doc").alias("component")))
         apart = now.withColumn("open", F.min("component").over(in_list) != F.max("component").over(in_list)).where("open")
-        pairs = (pairs_with_hub(apart, turn) if turn < HUB_ROUNDS
-                 else pairs_apart(written(apart.drop("open"), f"{folder}/apart"))).distinct()
-        links = linked(pairs, texts)
+        lists = written(apart.select("signature", *MEMBER), f"{folder}/open-{turn}")
+        met = met_with_hub(lists, turn) if turn < HUB_ROUNDS else met_apart(lists)
+        lists = lists.drop("component")
+        links = linked(candidate_pairs(met, boundary), docs, f"{folder}/round-{turn}")
         if components is not None:
             links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
         components = connected_components(written(links, f"{folder}/links-{turn}"), f"{folder}/components-{turn}")
 
-    named = (distinct.join(components, distinct.doc_id == components.node, "left")
-             .select("digest", F.coalesce("component", "doc_id").alias("component_id")))
-    return (sets.join(named, "digest", "left")
-            .select("doc_id", "text_hash", F.col("n").alias("n_shingles"),
-                    F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id")))
+    named = (distinct.join(components, distinct.doc == components.node, "left")
+             .select("digest", F.coalesce("component", "doc").alias("component_id")))
+    return sets.join(named, "digest", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with one document of each group, that with the smallest id,
-    and all documents without words.  Repeated rows count as copies."""
-    groups = similar_groups(docs, folder)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return (docs.join(later, (docs.doc_id == F.col("_id")) & (F.xxhash64(docs.text) == F.col("_hash")), "left_anti")
-            .dropDuplicates(["doc_id", "text"]))
+    and all documents without words or id.  Repeated rows count as copies."""
+    groups = written(similar_groups(docs, folder), f"{folder}/groups")
+    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_later")).distinct()
+    return (docs.join(later, docs.doc_id == F.col("_later"), "left_anti").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    groups = similar_groups(docs, out_dir or run_folder(spark, "shingle-join"))
-    return groups.select("doc_id", "n_shingles", "component_id")
+    return similar_groups(docs, out_dir or run_folder(spark, "shingle-join"))

@@ -60,7 +60,7 @@ def test_groups_equal_comparing_all_pairs(spark, out_dir, monkeypatch, boundary)
 
 def test_boundary_follows_the_cost():
     sizes = {n: 10 for n in range(3, 200)}
-    assert cheapest_boundary(sizes, 0) < cheapest_boundary(sizes, 3) < cheapest_boundary(sizes, 10)
+    assert 3 < cheapest_boundary(sizes, 0) < cheapest_boundary(sizes, 30) < cheapest_boundary(sizes, 200)
 
 
 def test_components_of_a_chain_and_a_ring(spark, out_dir):
