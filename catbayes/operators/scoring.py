@@ -182,7 +182,7 @@ def smoothed_class_scores(vectors: DataFrame, model, alphas: Sequence[float] = (
     counts = model.features.where(F.col("n") > 0)
     pri = model.priors().select(*by, "label", "prior", F.col("n").alias("n_c"))
     classes = ranked_classes(pri, by).join(pri.select(*by, "label", "n_c"), [*by, "label"])
-    distinct_values = counts.groupBy(*by, "pos").agg(F.count(F.lit(1)).alias("V"))
+    distinct_values = counts.groupBy(*by, "pos").agg(F.count_distinct("value").alias("V"))
     vcells = (vectors.select(*keys, F.posexplode(vec).alias("pos", "value"))
               .where(F.col("value").isNotNull()))
     pos_v = (vcells.join(distinct_values, [*by, "pos"], "left")

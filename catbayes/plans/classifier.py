@@ -88,7 +88,7 @@ def _softmax(scores: DataFrame, keys: list[str]) -> DataFrame:
     return scores.withColumn("_z", z).withColumn("posterior", F.col("_z") / F.sum("_z").over(w)).drop("_z")
 
 
-def semi_supervised_em(spark: SparkSession, tables_dir: str, alpha: float = 1.0, max_rounds: int = 10,
+def semi_supervised_em(spark: SparkSession, tables_dir: str, alpha: float = 1.0, max_rounds: int = 100,
                        tolerance: float = 1e-4, out_dir: str | None = None) -> DataFrame:
     """Expectation-maximisation over labelled and unlabelled respondents.
 
@@ -96,7 +96,7 @@ def semi_supervised_em(spark: SparkSession, tables_dir: str, alpha: float = 1.0,
     soft-labels the unlabelled ones with the current smoothed model (their
     class posteriors), refits from the labelled counts plus the posterior-
     weighted counts of the unlabelled, and stops when no prior moves more
-    than ``tolerance`` or after ``max_rounds``.  Each round's weights are
+    than ``tolerance``; if that takes more than ``max_rounds`` it fails.  Each round's weights are
     written under the checkpoint folder, so lineage stays one round long.
 
     Returns the final model ``pos, value, label, n, p, prior`` with
@@ -132,5 +132,7 @@ def semi_supervised_em(spark: SparkSession, tables_dir: str, alpha: float = 1.0,
                                         for k in set(priors) | set(previous)):
             break
         previous = priors
+    else:
+        raise RuntimeError(f"priors still moved by more than {tolerance} after {max_rounds} rounds")
     vectors.unpersist()
     return model.table()

@@ -67,12 +67,18 @@ def informative_values(spark: SparkSession, tables_dir: str, top: int = 10,
 def attribute_mutual_information(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mutual information (natural log) between each position's value and
     the class, over the lines that have a feature at that position."""
-    fc = counting.feature_counts(labelled(spark, tables_dir, "train_lines", ()))
+    return mutual_information(counting.feature_counts(labelled(spark, tables_dir, "train_lines", ())))
+
+
+def mutual_information(fc: DataFrame) -> DataFrame:
+    """``pos, lines, mi`` from counts ``pos, value, label, n``.  Products of
+    counts exceed 64-bit integers, so they are taken in floating point."""
     nv = fc.groupBy("pos", "value").agg(F.sum("n").alias("nv"))
     nc = fc.groupBy("pos", "label").agg(F.sum("n").alias("nc"))
     total = fc.groupBy("pos").agg(F.sum("n").alias("M"))
     joined = fc.join(nv, ["pos", "value"]).join(nc, ["pos", "label"]).join(total, "pos")
-    term = (F.col("n") / F.col("M")) * F.ln(F.col("n") * F.col("M") / (F.col("nv") * F.col("nc")))
+    term = (F.col("n") / F.col("M")) * F.ln(
+        F.col("n").cast("double") * F.col("M") / (F.col("nv").cast("double") * F.col("nc")))
     return joined.groupBy("pos").agg(F.first("M").alias("lines"), F.sum(term).alias("mi"))
 
 

@@ -17,10 +17,6 @@ from catbayes.sources.storage import run_folder
 
 KEY = ["kind", "pos", "value", "label"]
 
-# Published versions are few; scoring pairs every test vector with each of
-# them, so their number is checked before the pairing.
-MAX_MODEL_VERSIONS = 10_000
-
 
 def published_rows(lines: DataFrame) -> DataFrame:
     """``model, kind, pos, value, label, p`` from probability-table lines.
@@ -43,13 +39,6 @@ def load_published_model(spark: SparkSession, tables_dir: str, out_dir: str | No
     return published_rows(lines)
 
 
-def model_versions(rows: DataFrame) -> list[str]:
-    names = [r[0] for r in rows.select("model").distinct().limit(MAX_MODEL_VERSIONS + 1).collect()]
-    if len(names) > MAX_MODEL_VERSIONS:
-        raise ValueError(f"more than {MAX_MODEL_VERSIONS} model versions to score at once")
-    return sorted(names)
-
-
 def published_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted test lines classified by each published version:
     ``model, line_id, features, label, prediction, correct``."""
@@ -57,9 +46,9 @@ def published_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     priors = rows.where(F.col("kind") == "class").select("model", "label", F.col("p").alias("prior"))
     likelihoods = rows.where(F.col("kind") == "value").select("model", "pos", "value", "label", "p")
     test = labelled(spark, tables_dir, "test_lines", ("line_id",))
-    names = model_versions(rows)
-    vectors = (counting.distinct_vectors(test)
-               .withColumn("model", F.explode(F.array(*[F.lit(n) for n in names]))))
+    versions = rows.agg(F.collect_set("model").alias("models"))  # one row for all vectors
+    vectors = (counting.distinct_vectors(test).join(F.broadcast(versions))
+               .withColumn("model", F.explode("models")).drop("models"))
     preds = best_class(vectors, priors, likelihoods, by=["model"])
     # Each version's predictions are joined back to the test lines on the vector.
     return mark_correct(test.join(preds.select("model", "features", "prediction"), "features"))
@@ -69,8 +58,9 @@ def score_with_published_model(spark: SparkSession, tables_dir: str, out_dir: st
     """``model, line_id, prediction, correct``; verdict lines are written per
     version."""
     out = out_dir or run_folder(spark, "score_with_published_model")
-    published_verdicts(spark, tables_dir).write.partitionBy("model").parquet(f"{out}/verdicts")
-    result = spark.read.parquet(f"{out}/verdicts")
+    verdicts = published_verdicts(spark, tables_dir)
+    verdicts.write.partitionBy("model").parquet(f"{out}/verdicts")
+    result = spark.read.schema(verdicts.schema).parquet(f"{out}/verdicts")
     (result.select("model", F.concat(F.array_join("features", "\t"), F.lit("\t"),
                                      F.when(F.col("correct"), "true").otherwise("false")).alias("value"))
      .write.partitionBy("model").text(f"{out}/verdict_lines"))

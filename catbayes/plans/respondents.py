@@ -129,5 +129,6 @@ def per_site_models(spark: SparkSession, tables_dir: str, out_dir: str | None =
     of all rows is no problem: counts are combined map-side."""
     out = out_dir or run_folder(spark, "per_site_models")
     model = CountModel.fit(labelled_respondents(snapshot(spark, tables_dir)), by=["site"])
-    model.table().write.partitionBy("site").parquet(f"{out}/models")
-    return spark.read.parquet(f"{out}/models").select("site", "pos", "value", "label", "n", "p", "prior")
+    table = model.table()
+    table.write.partitionBy("site").parquet(f"{out}/models")
+    return spark.read.schema(table.schema).parquet(f"{out}/models").select("site", "pos", "value", "label", "n", "p", "prior")

@@ -1,7 +1,7 @@
 """Jobs over the raw comma-separated survey export.
 
 ``prepare_comma_records`` cuts each line at its last comma into a body and a
-label, as the original preparation step does; the body then becomes a
+label, the body then becomes a
 single feature unless it holds tabs.  ``survey_fields_holdout_tally`` splits
 the body at every comma instead, giving one feature per answer.
 """
@@ -42,7 +42,7 @@ def _is_test(line_id: str = "line_id"):
 
 
 def survey_holdout_tally(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The original chain of jobs end to end: split labels off at the last
+    """The whole chain of jobs: split labels off at the last
     comma, train on the lines whose ``line_id % 5 != 0``, classify the rest
     and tally the verdicts.  Prepared lines, the model, the verdicts and the
     tally are all written."""

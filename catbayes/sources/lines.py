@@ -17,22 +17,8 @@ from catbayes.functions.columns import TAB, has_line_break_or_tab
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A Parquet table ``<tables_dir>/<name>.parquet``, spread over the
-    cluster's cores when it arrives in fewer splits than that."""
-    return spread_small_input(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the default
-    parallelism (a small file with a single row group runs in one task).
-
-    Large inputs already arrive in many splits, so for them this is a
-    no-op and adds no shuffle; only small inputs pay a cheap one to use all
-    cores for the parsing and partial aggregation that follow."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    """The Parquet table ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
