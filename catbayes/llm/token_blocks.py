@@ -26,6 +26,7 @@ keys follow each other by a hash of their text.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,6 +50,12 @@ BLOCK = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int
                    ("planes", pa.list_(pa.binary())), ("docs", pa.list_(DOC))])
 
 
+#: Byte-level vocabularies write printable Latin-1 bytes as themselves and the
+#: others, in order, as the characters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+OTHER_BYTES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
 class WordIds(dict):
     """Ids of the pieces between blanks, as little-endian 32-bit numbers.
 
@@ -66,10 +73,13 @@ class WordIds(dict):
             self.clear()
         if piece[-1:] in (",", ".") and piece[-2:-1].isascii() and piece[-2:-1].isalpha():
             ids = self[piece[:-1]] + self[piece[-1]]
-        elif piece.isascii() and piece.isalpha():  # nothing to split or to normalise but the case
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(piece.lower())], "<u4").tobytes()
         else:
-            ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+            if piece.isalpha() and max(piece) < "\u0100":  # nothing to split or to normalise but the case
+                letters = piece.lower().encode().decode("latin-1").translate(OTHER_BYTES)
+                found = [t.id for t in self.tokenizer.model.tokenize(letters)]
+            else:
+                found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
         self[piece] = ids
         return ids
 
