@@ -1,8 +1,7 @@
 """Jobs over the raw comma-separated survey export.
 
 ``prepare_comma_records`` cuts each line at its last comma into a body and a
-label, the body then becomes a
-single feature unless it holds tabs.  ``survey_fields_holdout_tally`` splits
+label; the body then becomes a single feature unless it holds tabs.  ``survey_fields_holdout_tally`` splits
 the body at every comma instead, giving one feature per answer.
 """
 
