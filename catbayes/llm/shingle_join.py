@@ -22,7 +22,10 @@ is already known need no test.  Equal sets are one entry from the start.  Each
 list then links its members to one of them, in a few rounds, which joins large
 groups of copies at a cost in proportion to their size.  A last round tests
 every remaining pair of list members that are still apart, so no link between
-groups is missed.  Shingles stand for themselves by 64-bit hashes.
+groups is missed.  There a bitmap of each set, to which every shingle adds one
+bit by exclusive or, settles most pairs at once: two sets differ by at least as
+many shingles as their bitmaps by bits.  Shingles stand for themselves by
+64-bit hashes.
 
 Documents without words have an empty set and are linked with nothing.  An id
 stands for one document: texts of rows that repeat it count as linked.
@@ -59,6 +62,8 @@ FREQUENT = 1 << 20
 ENTERED = 250
 #: Words of 64 bits in the filter for texts that a round needs.
 FILTER_WORDS = 1 << 20
+#: Words of 64 bits in the bitmap of a set.
+BITMAP = tuple(f"w{k}" for k in range(8))
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,10 +92,18 @@ def are_similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * shared >= SIMILAR * (len(a) + len(b) - shared)
 
 
+def bitmap(shingles: np.ndarray) -> dict[str, int]:
+    """For each value of the lowest bits: whether an odd number of shingles
+    has it."""
+    size = 64 * len(BITMAP)
+    odd = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return dict(zip(BITMAP, np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()))
+
+
 def describe(text: str) -> tuple:
     shingles = shingle_set(text)
     digest = xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
-    return len(shingles), digest
+    return len(shingles), digest, bitmap(shingles)
 
 
 def frequent_shingles(docs: DataFrame, n_shingles: int) -> tuple[np.ndarray, np.ndarray]:
@@ -214,10 +227,20 @@ def met_with_hub(lists: DataFrame, turn: int) -> DataFrame:
         F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "n_a", "n_b")
 
 
-def met_apart(lists: DataFrame) -> DataFrame:
-    """All pairs of members of a list that are in different groups."""
-    a, b = (lists.select("signature", *(F.col(c).alias(f"{c}_{side}") for c in MEMBER)) for side in "ab")
-    return (a.join(b, "signature").where("doc_a < doc_b AND component_a <> component_b").where(may_link())
+def bitmaps_allow() -> Column:
+    """Whether the bitmaps of sets ``a`` and ``b`` leave it open that the sets
+    are similar."""
+    differ = sum((F.bit_count(F.col("bitmap_a")[w].bitwiseXOR(F.col("bitmap_b")[w])) for w in BITMAP), F.lit(0))
+    return (100 + SIMILAR) * differ <= (100 - SIMILAR) * (F.col("n_a") + F.col("n_b"))
+
+
+def met_apart(lists: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The pairs of members of a list that are in different groups and may be
+    similar by their bitmaps, from (doc, bitmap)."""
+    lists = lists.join(bitmaps, "doc")
+    a, b = (lists.select("signature", *(F.col(c).alias(f"{c}_{side}") for c in (*MEMBER, "bitmap"))) for side in "ab")
+    return (a.join(b, "signature").where("doc_a < doc_b AND component_a <> component_b")
+            .where(may_link()).where(bitmaps_allow())
             .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "n_a", "n_b"))
 
 
@@ -260,10 +283,13 @@ def similar_groups(docs: DataFrame, folder: str) -> DataFrame:
     Rows without an id belong to groups but never name them; a group of such
     rows only has a null name.  Intermediate tables go to ``folder``."""
     docs = docs.select("doc_id", "text")
-    measure = per_text(describe, {"n": pa.int64(), "digest": pa.binary()}, "struct<n:bigint,digest:binary>")
+    words = pa.struct([(w, pa.int64()) for w in BITMAP])
+    measure = per_text(describe, {"n": pa.int64(), "digest": pa.binary(), "bitmap": words},
+                       f"struct<n:bigint,digest:binary,bitmap:struct<{','.join(f'{w}:bigint' for w in BITMAP)}>>")
     sets = written(docs.select("doc_id", measure(F.col("text")).alias("set")).select("doc_id", "set.*"),
                    f"{folder}/sets")
-    distinct = written(sets.where("digest IS NOT NULL").groupBy("digest", "n").agg(F.min("doc_id").alias("doc")),
+    distinct = written(sets.where("digest IS NOT NULL").groupBy("digest", "n", "bitmap")
+                       .agg(F.min("doc_id").alias("doc")),
                        f"{folder}/distinct")
 
     sizes = {r.n: r["count"] for r in distinct.where("n BETWEEN 3 AND 1000").groupBy("n").count().collect()}
@@ -285,7 +311,7 @@ def similar_groups(docs: DataFrame, folder: str) -> DataFrame:
                    .select("signature", "doc", "n", "place", F.coalesce("component", "doc").alias("component")))
         apart = now.withColumn("open", F.min("component").over(in_list) != F.max("component").over(in_list)).where("open")
         lists = written(apart.select("signature", *MEMBER), f"{folder}/open-{turn}")
-        met = met_with_hub(lists, turn) if turn < HUB_ROUNDS else met_apart(lists)
+        met = met_with_hub(lists, turn) if turn < HUB_ROUNDS else met_apart(lists, distinct.select("doc", "bitmap"))
         lists = lists.drop("component")
         links = linked(candidate_pairs(met, boundary), docs, f"{folder}/round-{turn}")
         if components is not None:
