@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catbayes.llm.texts import struct_of
+from catbayes.llm.texts import bound_batches, struct_of
 
 GRAM = 5
 WINDOW = 6
@@ -141,6 +141,7 @@ def with_shared_passages(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     ``benchmark`` has item_id and text.  Its blocks are cut by a hash of the
     id so that each has ``block_words`` words on average at most."""
     spark = docs.sparkSession
+    bound_batches(spark)
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(size / 5 / block_words))

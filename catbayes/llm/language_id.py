@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catbayes.llm.texts import per_text
+from catbayes.llm.texts import bound_batches, per_text
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
@@ -88,10 +88,11 @@ class Profiles:
 def learn_profiles(labelled: DataFrame, docs_per_language: int = 3000) -> Profiles:
     """Profiles of the languages in ``labelled`` (doc_id, text, lang).  Rows
     without a language are ignored."""
+    bound_batches(labelled.sparkSession)
     labelled = labelled.where(F.col("lang").isNotNull())
     share = labelled.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64(F.lit("profile"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.join(share, "lang").where(draw < F.col("share")).select("lang", "text")
+    sample = labelled.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text")  # a row a language
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,6 +116,7 @@ def learn_profiles(labelled: DataFrame, docs_per_language: int = 3000) -> Profil
 def with_language(docs: DataFrame, profiles: Profiles, text: str = "text",
                   into: str = "language") -> DataFrame:
     """``docs`` with a struct (lang, score) in column ``into``."""
+    bound_batches(docs.sparkSession)
     predict = per_text(profiles.nearest, {"lang": pa.string(), "score": pa.float64()},
                        "struct<lang:string,score:double>")
     return docs.withColumn(into, predict(F.col(text)))

@@ -43,7 +43,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catbayes.llm.components import connected_components
-from catbayes.llm.texts import per_text
+from catbayes.llm.texts import bound_batches, per_text
 from catbayes.sources.storage import run_folder, written
 
 SHINGLE = 5
@@ -282,6 +282,7 @@ def similar_groups(docs: DataFrame, folder: str) -> DataFrame:
 
     Rows without an id belong to groups but never name them; a group of such
     rows only has a null name.  Intermediate tables go to ``folder``."""
+    bound_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     words = pa.struct([(w, pa.int64()) for w in BITMAP])
     measure = per_text(describe, {"n": pa.int64(), "digest": pa.binary(), "bitmap": words},

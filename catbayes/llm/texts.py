@@ -5,10 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+MAX_BATCH_ROWS = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand at most ``MAX_BATCH_ROWS`` rows at a time to Python:
+    whole texts are long, and tasks hold each batch several times over.  A
+    lower setting stays."""
+    rows = int(spark.conf.get(BATCH_ROWS))
+    if not 0 < rows <= MAX_BATCH_ROWS:
+        spark.conf.set(BATCH_ROWS, MAX_BATCH_ROWS)
+
+
 def per_text(fn: Callable[[str], tuple], fields: dict[str, pa.DataType],
              spark_type: str) -> Callable[[Column], Column]:
     """A column function that gives one struct per text.

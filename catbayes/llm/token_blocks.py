@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from catbayes.llm.texts import bound_batches
 from catbayes.sources.storage import run_folder
 
 BLOCK_IDS = 1 << 16
@@ -126,6 +127,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 
     The tokenizer must drop white space, see :class:`WordIds`.  Its file is
     read by the session and sent to the tasks."""
+    bound_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     largest = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values())
