@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 MAX_BATCH_ROWS = 1000
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+MAX_BATCH_BYTES = 8 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Let the session hand at most ``MAX_BATCH_ROWS`` rows at a time to Python:
-    whole texts are long, and tasks hold each batch several times over.  A
-    lower setting stays."""
+    """Let the session hand at most ``MAX_BATCH_ROWS`` rows, and no more than
+    about ``MAX_BATCH_BYTES``, at a time to Python: whole texts are long, and
+    tasks hold each batch several times over.  A lower number of rows stays."""
     rows = int(spark.conf.get(BATCH_ROWS))
     if not 0 < rows <= MAX_BATCH_ROWS:
         spark.conf.set(BATCH_ROWS, MAX_BATCH_ROWS)
+    spark.conf.set(BATCH_BYTES, str(MAX_BATCH_BYTES))
 
 
 def per_text(fn: Callable[[str], tuple], fields: dict[str, pa.DataType],
