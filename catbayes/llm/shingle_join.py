@@ -14,7 +14,8 @@ exact and size-aware:
   prefix for k = ``SHARED``; the lists are scanned, and sets that meet in
   fewer than k lists, or too late in their order, need no test.
 * The boundary is the set size up to which enumerating subsets costs less than
-  scanning lists, from the sizes and shingle frequencies of all documents.
+  scanning lists, from the set sizes of all documents and the lengths of the
+  lists that they would be entered in.
   Sets that may have partners on both sides take part in both ways.
 
 What is asked for are the groups that links form, so links inside a group that
@@ -39,11 +40,12 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catbayes.llm.components import connected_components
-from catbayes.llm.texts import bound_batches, per_text
+from catbayes.llm.texts import bound_batches
 from catbayes.sources.storage import run_folder, written
 
 SHINGLE = 5
@@ -58,6 +60,8 @@ HUB_ROUNDS = 2
 COUNTED = 1_000_000
 #: At most this many shingles are kept as frequent ones.
 FREQUENT = 1 << 20
+#: Sets above this size always take part by lists.
+MAX_LIGHT = 1000
 #: Documents whose list entries a task passes on at a time.
 ENTERED = 250
 #: Words of 64 bits in the filter for texts that a round needs.
@@ -100,51 +104,94 @@ def bitmap(shingles: np.ndarray) -> dict[str, int]:
     return dict(zip(BITMAP, np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()))
 
 
-def describe(text: str) -> tuple:
-    shingles = shingle_set(text)
-    digest = xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
-    return len(shingles), digest, bitmap(shingles)
+MEASURED = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("digest", pa.binary()),
+                      ("bitmap", pa.struct([(w, pa.int64()) for w in BITMAP])),
+                      ("repeated", pa.list_(pa.struct([("shingle", pa.int64()), ("n", pa.int64())])))])
 
 
-def frequent_shingles(docs: DataFrame, n_shingles: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles found in many documents, sorted, with their counts.
+def measured_sets(docs: DataFrame) -> DataFrame:
+    """For each row of ``docs``: doc_id, set size ``n``, ``digest`` (null for an
+    empty set) and ``bitmap``.
 
-    Tasks count ``COUNTED`` shingles at a time and pass on those found three
-    times; of their sums the ones above an even share of ``FREQUENT`` are kept,
-    so there are never more than that."""
+    Between them stand rows without ``n``.  Their ``repeated`` lists shingles
+    that a task found in more than two of its documents, with the number of
+    these, for ``COUNTED`` shingles at a time."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n = [], 0
         for batch in batches:
-            for text in batch["text"]:
-                waiting.append(shingle_set(text.as_py()))
-                n += len(waiting[-1])
+            rows = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                shingles = shingle_set(text.as_py())
+                digest = xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
+                rows.append({"doc_id": doc_id, "n": len(shingles), "digest": digest, "bitmap": bitmap(shingles)})
+                waiting.append(shingles)
+                n += len(shingles)
                 if n >= COUNTED:
-                    yield repeated(waiting)
+                    rows.append(repeated(waiting))
                     waiting, n = [], 0
+            yield pa.RecordBatch.from_pylist(rows, MEASURED)
         if waiting:
-            yield repeated(waiting)
+            yield pa.RecordBatch.from_pylist([repeated(waiting)], MEASURED)
 
-    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+    def repeated(sets: list[np.ndarray]) -> dict:
         shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
         often = counts > 2
-        return pa.RecordBatch.from_pydict({"shingle": shingles[often].view(np.int64), "n": counts[often]})
+        found = zip(shingles[often].view(np.int64).tolist(), counts[often].tolist())
+        return {"repeated": [{"shingle": shingle, "n": n} for shingle, n in found]}
+
+    return docs.mapInArrow(measure, "doc_id long, n long, digest binary, "
+                           f"bitmap struct<{','.join(f'{w}:bigint' for w in BITMAP)}>, "
+                           "repeated array<struct<shingle:bigint,n:bigint>>")
+
+
+def frequent_shingles(measured: DataFrame, n_shingles: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles found in many documents, sorted, with their counts.
 
-    counted = docs.select("text").mapInArrow(count, "shingle long, n long")
-    found = (counted.groupBy("shingle").agg(F.sum("n").alias("n"))
+    Of the sums of what tasks counted the ones above an even share of
+    ``FREQUENT`` are kept, so there are never more than that."""
+    found = (measured.where("n IS NULL").select(F.inline("repeated")).groupBy("shingle").agg(F.sum("n").alias("n"))
              .where(F.col("n") > n_shingles / FREQUENT).toArrow())
     shingles = found["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], found["n"].to_numpy()[order]
 
 
-def cheapest_boundary(n_sets: dict[int, int], list_mates: float) -> int:
+def frequencies(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """In how many documents each shingle is found, 0 for those not frequent."""
+    if not len(frequent[0]):
+        return np.zeros(len(shingles), np.int64)
+    at = np.minimum(np.searchsorted(frequent[0], shingles), len(frequent[0]) - 1)
+    return np.where(frequent[0][at] == shingles, frequent[1][at], 0)
+
+
+def list_prefix(n: int) -> int:
+    """In how many inverted lists a set of n is entered."""
+    return n - need(n) + min(SHARED, need(n))
+
+
+def list_mates(docs: DataFrame, known: Broadcast) -> dict[int, tuple[int, int]]:
+    """For each set size from 3 to ``MAX_LIGHT``: the number of documents and
+    how many members all lists have that these would be entered in."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s for s in (shingle_set(text.as_py()) for text in batch["text"]) if 3 <= len(s) <= MAX_LIGHT]
+            mates = [int(np.sort(frequencies(s, known.value))[:list_prefix(len(s))].sum()) for s in sets]
+            yield pa.RecordBatch.from_pydict({"n": pa.array(map(len, sets), pa.int64()),
+                                              "mates": pa.array(mates, pa.int64())})
+
+    counted = docs.select("text").mapInArrow(count, "n long, mates long").groupBy("n")
+    return {r.n: (r.sets, r.mates) for r in counted.agg(F.count("*").alias("sets"), F.sum("mates").alias("mates")).collect()}
+
+
+def cheapest_boundary(by_size: dict[int, tuple[int, int]]) -> int:
     """The largest set size that takes part by subsets: where the sets up to it
-    save most against lists with ``list_mates`` other members on average."""
+    save most against lists.  ``by_size`` has the number of sets and the members
+    of their lists for each size."""
     best = saved = most = 0
-    for n in sorted(n_sets):
-        lists = (n - need(n) + min(SHARED, need(n))) * (1 + SCAN_COST * list_mates)
-        saved += n_sets[n] * (lists - comb(n - need(n) + 2, 2))
+    for n, (sets, mates) in sorted(by_size.items()):
+        saved += sets * (list_prefix(n) - comb(n - need(n) + 2, 2)) + SCAN_COST * mates
         if saved > most:
             best, most = n, saved
     return best
@@ -157,11 +204,9 @@ def signatures(shingles: np.ndarray, boundary: int,
     n = len(shingles)
     if n < 3:
         return np.empty(0, np.uint64), np.empty(0, np.int32)  # linked with equal sets only
-    if len(frequent[0]):
-        at = np.minimum(np.searchsorted(frequent[0], shingles), len(frequent[0]) - 1)
-        counts = np.where(frequent[0][at] == shingles, frequent[1][at], 0)
-        if counts.any():
-            shingles = shingles[np.lexsort((shingles, counts))]
+    counts = frequencies(shingles, frequent)
+    if counts.any():
+        shingles = shingles[np.lexsort((shingles, counts))]
     found, places = [], []
     if SIMILAR * n <= 100 * boundary:
         first, second = np.triu_indices(n - need(n) + 2, 1)
@@ -169,14 +214,13 @@ def signatures(shingles: np.ndarray, boundary: int,
         found.append((low * MIX) ^ high)
         places.append(np.zeros(len(low), np.int32))
     if n > boundary:
-        found.append(shingles[:n - need(n) + min(SHARED, need(n))])
+        found.append(shingles[:list_prefix(n)])
         places.append(np.arange(len(found[-1]), dtype=np.int32))
     return np.concatenate(found), np.concatenate(places)
 
 
-def list_entries(docs: DataFrame, boundary: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def list_entries(docs: DataFrame, boundary: int, known: Broadcast) -> DataFrame:
     """(signature, digest, place) of all sets, the digest cut to 64 bits."""
-    known = docs.sparkSession.sparkContext.broadcast(frequent)  # at most FREQUENT entries
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -284,21 +328,18 @@ def similar_groups(docs: DataFrame, folder: str) -> DataFrame:
     rows only has a null name.  Intermediate tables go to ``folder``."""
     bound_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    words = pa.struct([(w, pa.int64()) for w in BITMAP])
-    measure = per_text(describe, {"n": pa.int64(), "digest": pa.binary(), "bitmap": words},
-                       f"struct<n:bigint,digest:binary,bitmap:struct<{','.join(f'{w}:bigint' for w in BITMAP)}>>")
-    sets = written(docs.select("doc_id", measure(F.col("text")).alias("set")).select("doc_id", "set.*"),
-                   f"{folder}/sets")
+    measured = written(measured_sets(docs), f"{folder}/sets")
+    sets = measured.where("n IS NOT NULL").drop("repeated")
     distinct = written(sets.where("digest IS NOT NULL").groupBy("digest", "n", "bitmap")
                        .agg(F.min("doc_id").alias("doc")),
                        f"{folder}/distinct")
 
-    sizes = {r.n: r["count"] for r in distinct.where("n BETWEEN 3 AND 1000").groupBy("n").count().collect()}
-    total = sets.agg(F.sum("n")).first()[0] or 0
-    frequent = frequent_shingles(docs, total)
-    boundary = cheapest_boundary(sizes, float((frequent[1].astype(float) ** 2).sum()) / max(1, total))
+    frequent = frequent_shingles(measured, sets.agg(F.sum("n")).first()[0] or 0)
+    known = docs.sparkSession.sparkContext.broadcast(frequent)  # at most FREQUENT entries
+    single = texts_of(docs, distinct.select(F.col("doc").alias("id")))  # copies need no entries of their own
+    boundary = cheapest_boundary(list_mates(single, known))
     in_list = Window.partitionBy("signature")
-    entries = (list_entries(docs, boundary, frequent).repartition("signature").dropDuplicates(["signature", "digest"])
+    entries = (list_entries(single, boundary, known).repartition("signature").dropDuplicates(["signature", "digest"])
                .withColumn("shared", F.min("digest").over(in_list) != F.max("digest").over(in_list)).where("shared"))
     short = F.conv(F.substring(F.hex("digest"), 1, 16), 16, -10).cast("long")
     members = distinct.where("doc IS NOT NULL").select(short.alias("digest"), "doc", "n")
@@ -306,12 +347,13 @@ def similar_groups(docs: DataFrame, folder: str) -> DataFrame:
 
     components = None
     for turn in range(HUB_ROUNDS + 1):
-        now = lists.withColumn("component", F.col("doc"))
-        if components is not None:
+        if components is None:
+            lists = lists.withColumn("component", F.col("doc"))
+        else:
             now = (lists.join(components, lists.doc == components.node, "left")
                    .select("signature", "doc", "n", "place", F.coalesce("component", "doc").alias("component")))
-        apart = now.withColumn("open", F.min("component").over(in_list) != F.max("component").over(in_list)).where("open")
-        lists = written(apart.select("signature", *MEMBER), f"{folder}/open-{turn}")
+            apart = F.min("component").over(in_list) != F.max("component").over(in_list)
+            lists = written(now.withColumn("open", apart).where("open").drop("open"), f"{folder}/open-{turn}")
         met = met_with_hub(lists, turn) if turn < HUB_ROUNDS else met_apart(lists, distinct.select("doc", "bitmap"))
         lists = lists.drop("component")
         links = linked(candidate_pairs(met, boundary), docs, f"{folder}/round-{turn}")

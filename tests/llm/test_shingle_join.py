@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from catbayes.llm import shingle_join
@@ -50,7 +51,7 @@ def edited_texts(rng):
 @pytest.mark.parametrize("boundary", [None, 0, 12])
 def test_groups_equal_comparing_all_pairs(spark, out_dir, monkeypatch, boundary):
     if boundary is not None:
-        monkeypatch.setattr(shingle_join, "cheapest_boundary", lambda sizes, mates: boundary)
+        monkeypatch.setattr(shingle_join, "cheapest_boundary", lambda by_size: boundary)
     texts = [None, "", " \n", "A b", "a B", *edited_texts(random.Random(8))]
     docs = list(enumerate(texts))
     random.Random(1).shuffle(docs)
@@ -59,8 +60,19 @@ def test_groups_equal_comparing_all_pairs(spark, out_dir, monkeypatch, boundary)
 
 
 def test_boundary_follows_the_cost():
-    sizes = {n: 10 for n in range(3, 200)}
-    assert 3 < cheapest_boundary(sizes, 0) < cheapest_boundary(sizes, 30) < cheapest_boundary(sizes, 200)
+    def boundary(mates):
+        """With lists of ``mates`` members for sets of every size."""
+        return cheapest_boundary({n: (10, 10 * mates * shingle_join.list_prefix(n)) for n in range(3, 200)})
+
+    assert 3 < boundary(0) < boundary(30) < boundary(200)
+
+
+def test_lists_are_measured_by_their_rarest_shingles(spark):
+    text = " ".join(f"w{k}" for k in range(12))  # eight shingles, entered in six lists
+    shingles = shingle_join.shingle_set(text)
+    known = spark.sparkContext.broadcast((shingles[:5], np.array([10, 20, 30, 40, 50])))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, None), (4, "too short")], "doc_id long, text string")
+    assert shingle_join.list_mates(docs, known) == {8: (2, 2 * (10 + 20 + 30))}
 
 
 def test_components_of_a_chain_and_a_ring(spark, out_dir):
