@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catbayes.operators import counting
+from catbayes.sources.storage import run_folder, written
 
 
 def _share(df: DataFrame, by: Sequence[str], num: str = "n") -> DataFrame:
@@ -46,12 +47,12 @@ class CountModel:
         """Count a labelled DataFrame (``features array<string>``, ``label``).
 
         Class and feature counts come from one scan and one aggregation: each
-        row contributes its cells plus one class cell (position -1), and the
-        two tables are views of that single count table, so Spark computes
-        it once per query (the shuffle is reused by both consumers)."""
+        row contributes its cells plus one class cell (position -1).  That
+        count table is written at once, and everything derived from the model
+        starts from the written copy, so the rows are never counted again."""
         by = tuple(by)
-        rows = counting.count_rows(labelled, by, vec)
-        return cls.from_count_rows(rows, by)
+        folder = run_folder(labelled.sparkSession, "model-counts")
+        return cls.from_count_rows(written(counting.count_rows(labelled, by, vec), f"{folder}/counts"), by)
 
     def merge(self, other: "CountModel") -> "CountModel":
         """Add the counts of two models key by key."""
@@ -61,9 +62,6 @@ class CountModel:
         features = self.features.unionByName(other.features).groupBy(*keys_f).agg(F.sum("n").alias("n"))
         return CountModel(classes, features, self.by)
 
-    def cached(self) -> "CountModel":
-        return CountModel(self.classes.cache(), self.features.cache(), self.by)
-
     # -- derived tables ---------------------------------------------------
     def priors(self) -> DataFrame:
         """``by..., label, n, prior`` with prior = n(c) / N, unsmoothed."""

@@ -16,8 +16,9 @@ Plan shape, built for large test sets and large models:
 2. the vector's cells are equi-joined with the likelihood table on
    (pos, value) -- Spark broadcasts the table when its measured size allows
    and sort-merges otherwise, so the model never has to fit in memory;
-3. the matches are folded per (vector, class) and reduced per vector after a
-   single hash exchange on the vector;
+3. the table has one row per (pos, value) that lists its classes, so a cell
+   stays one row; the cells of a vector are brought together by a single hash
+   exchange on the vector, then folded per class and reduced per vector;
 4. classes that matched nothing score their prior alone.  Instead of pairing
    every vector with every class, the classes are ranked by
    (prior desc, label asc) and each vector looks up the first rank it did not
@@ -68,9 +69,11 @@ def class_hit_scores(vectors: DataFrame, priors: DataFrame, likelihoods: DataFra
     lik = likelihoods.select(*by, "pos", "value", "label", term.alias("t"))
     cells = (vectors.select(*keys, F.posexplode(vec).alias("pos", "value"))
              .where(F.col("value").isNotNull()))
-    hits = (cells.join(lik, [*by, "pos", "value"])
-            .join(classes, [*by, "label"])
-            .repartition(*keys))
+    known = (lik.join(classes, [*by, "label"]).groupBy(*by, "pos", "value")
+             .agg(F.collect_list(F.struct("label", "prior", "class_rank", "t")).alias("known")))
+    matched = (cells.join(known, [*by, "pos", "value"]).groupBy(*keys)
+               .agg(F.collect_list(F.struct("pos", "known")).alias("matched")))
+    hits = matched.select(*keys, F.inline("matched")).select(*keys, "pos", F.inline("known"))
     per_class = hits.groupBy(*keys, "label", "prior", "class_rank").agg(
         F.collect_list(F.struct("pos", F.col("t").alias("p"))).alias("terms"),
         F.count(F.lit(1)).alias("hits"))

@@ -2,8 +2,9 @@ import math
 
 import pytest
 
+from catbayes.operators.counting import count_rows
 from catbayes.operators.model import CountModel
-from catbayes.operators.scoring import smoothed_class_scores
+from catbayes.operators.scoring import all_class_scores, smoothed_class_scores
 from catbayes.plans.incremental import CountStore
 from catbayes.plans.profiling import mutual_information
 
@@ -35,3 +36,25 @@ def test_merge_can_be_repeated_after_breaking_off(spark, out_dir, monkeypatch):
     for _ in range(2):
         assert [r.n for r in store.merge("first", delta).collect()] == [2]
     assert [r.n for r in store.merge("second", delta).collect()] == [4]
+
+
+def test_fit_reads_the_rows_once(spark, out_dir):
+    rows = [(["x", None], "a"), (["x", "z"], "b"), (["y", "z"], "b")]
+    spark.createDataFrame(rows, "features array<string>, label string").write.parquet(f"{out_dir}/rows")
+    labelled = spark.read.parquet(f"{out_dir}/rows")
+    plan = count_rows(labelled)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1
+    model = CountModel.fit(labelled)
+    assert not set(labelled.inputFiles()) & {*model.classes.inputFiles(), *model.features.inputFiles()}
+    assert {(r.label, r.n) for r in model.classes.collect()} == {("a", 1), ("b", 2)}
+    assert {(r.pos, r.value, r.label, r.n) for r in model.features.collect()} == {
+        (0, "x", "a", 1), (0, "x", "b", 1), (0, "y", "b", 1), (1, "z", "b", 2)}
+
+
+def test_scores_multiply_what_each_class_has_seen(spark):
+    vectors = spark.createDataFrame([(["x", "z"],), (["new", None],)], "features array<string>")
+    priors = spark.createDataFrame([("a", 0.25), ("b", 0.75)], "label string, prior double")
+    likelihoods = spark.createDataFrame([(0, "x", "a", 0.5), (0, "x", "b", 0.125), (1, "z", "b", 0.5)],
+                                        "pos int, value string, label string, p double")
+    found = {(r.features[0], r.label): r.score for r in all_class_scores(vectors, priors, likelihoods).collect()}
+    assert found == {("x", "a"): 0.125, ("x", "b"): 0.75 * 0.125 * 0.5, ("new", "a"): 0.25, ("new", "b"): 0.75}
