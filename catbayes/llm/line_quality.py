@@ -27,7 +27,11 @@ MAX_REPEATED_PERCENT = 50
 MAX_LOST = 0.5
 #: A line of more words than this needs sentence punctuation somewhere.
 UNPUNCTUATED_WORDS = 30
+#: A line is mostly symbols when more than this share of its words carry one.
+MAX_SYMBOL_WORDS = 0.5
 SYMBOLS = b"#*$%&|<>"
+#: A word from its first symbol on, so each word that carries one matches once.
+SYMBOL_WORD = re.compile(rf"[{re.escape(SYMBOLS.decode())}]\S*")
 BLANKS = b" \t\n\v\f\r"
 SEPARATORS = re.compile(r"\s[|»›>•·]\s")
 SENTENCE_MARKS = re.compile(r"[.!?…;:,。！？؟।]")
@@ -56,11 +60,13 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def line_fails(line: str) -> bool:
-    """True for navigation, boilerplate and unpunctuated word runs."""
+    """True for navigation, symbols, boilerplate and unpunctuated word runs."""
     separators = len(SEPARATORS.findall(line))
     words = len(line.split())
     if separators >= 2 and separators * 6 >= words:
         return True
+    if len(SYMBOL_WORD.findall(line)) > MAX_SYMBOL_WORDS * words:
+        return True
     if words <= UNPUNCTUATED_WORDS and BOILERPLATE.search(line):
         return True
     return words > UNPUNCTUATED_WORDS and not SENTENCE_MARKS.search(line)

@@ -35,6 +35,18 @@ def test_lines():
     assert not line_fails("")
 
 
+def test_lines_of_symbols():
+    """The garbled words are made up for this test."""
+    assert line_fails("Gar*** bled,&&& wor### ds$$$ with, com%%% mas.***")
+    assert line_fails("*** ### ***")
+    assert not line_fails("Research & development cost $5, or 20% of sales, in C# and F# projects.")
+    assert not line_fails("# Heading")
+    garbled = "\n".join(f"W{i}*** a{i},&&& b{i}### c{i}.$$$ d{i}%%%" for i in range(20))
+    plain = "\n".join(f"W{i} a{i}, b{i} & c{i}. d{i}" for i in range(20))
+    bad, good = dict(zip(NAMES, judge(garbled))), dict(zip(NAMES, judge(plain)))
+    assert good["kept"] and not bad["kept"] and not bad["base_failed"]
+
+
 def test_documents_that_lose_too_much_are_rejected():
     prose = "\n".join(f"Item{i} was a{i} b{i} c{i} and d{i}." for i in range(12))
     menu = " | ".join(f"Item{i}" for i in range(200))
