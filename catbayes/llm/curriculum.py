@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from catbayes.sources.storage import run_folder, written
+
 MAX_REPEATS = 3
 #: The random order of each source is cut into 2 ** SLICE_BITS slices.
 SLICE_BITS = 10
@@ -76,12 +78,22 @@ def reached_at(share: Column, start: Column, end: Column) -> Column:
     return F.coalesce(2 * words / F.nullif(start + root, F.lit(0.0)), F.lit(0.0))
 
 
-def with_positions(docs: DataFrame, size: Column, cycle: tuple = WEIGHT_CYCLE, seed: int = 17) -> DataFrame:
+def source_key(source: str) -> Column:
+    """``source`` as a text that is never null, equal for equal sources only."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
+def with_positions(docs: DataFrame, size: Column, cycle: tuple = WEIGHT_CYCLE, seed: int = 17,
+                   skip_unused: bool = False) -> DataFrame:
     """``docs`` (with doc_id and source) plus ``mix``: its size in words, its
     source's size and target, and ``positions``, one for each time that the
-    document is taken, empty if it is left out."""
+    document is taken, empty if it is left out.
+
+    With ``skip_unused``, slices that the mix does not reach are dropped
+    before any document moves."""
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    marked = docs.select(F.struct(*docs.columns).alias("doc"), "source", size.alias("size"),
+    marked = docs.select(F.struct(*docs.columns).alias("doc"), "source", source_key("source").alias("key"),
+                         size.alias("size"),
                          draw.alias("draw"), F.shiftrightunsigned(draw, 64 - SLICE_BITS).alias("slice"))
     slices = marked.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     sizes = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
@@ -89,12 +101,16 @@ def with_positions(docs: DataFrame, size: Column, cycle: tuple = WEIGHT_CYCLE, s
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.withColumn("slice_start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
     starts = (starts.join(targets, starts.source.eqNullSafe(targets.source)).drop(targets.source)
-              .withColumnsRenamed({"source": "of_source", "slice": "of_slice"}))
+              .withColumn("key", source_key("source")).drop("source"))
+    if skip_unused:
+        reached = starts.where("slice_start < target").groupBy("key").agg(F.max("slice").alias("last_slice"))
+        marked = marked.join(F.broadcast(reached), "key").where("slice <= last_slice").drop("last_slice")
 
-    in_slice = (Window.partitionBy("source", "slice").orderBy("draw", "size")
+    # The same keys as in the join, so that documents move once for both.
+    in_slice = (Window.partitionBy("key", "slice").orderBy("draw", "size")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = (marked.withColumn("upto", F.sum("size").over(in_slice))
-              .join(starts, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("slice") == F.col("of_slice"))))
+              .join(starts, ["key", "slice"]))
     middle = F.col("slice_start") + F.col("upto") - F.col("size") / 2
     left = F.col("target") - middle
     taken = F.when(left > 0, F.least(F.ceil(left / F.col("source_size")), F.lit(MAX_REPEATS))).otherwise(0)
@@ -104,19 +120,31 @@ def with_positions(docs: DataFrame, size: Column, cycle: tuple = WEIGHT_CYCLE, s
     return placed.select("doc.*", F.struct("size", "source_size", "target", positions.alias("positions")).alias("mix"))
 
 
+def copies_in_order(placed: DataFrame) -> DataFrame:
+    """The rows of ``with_positions`` as often as the mix takes them, with the
+    pass (from 0) in ``_pass`` and its position in ``_position``,
+    range-partitioned and sorted by position; written files keep that order."""
+    return (placed.select("*", F.posexplode("mix.positions").alias("_pass", "_position"))
+            .repartitionByRange("_position", "doc_id").sortWithinPartitions("_position", "doc_id"))
+
+
 def training_order(docs: DataFrame, cycle: tuple = WEIGHT_CYCLE, seed: int = 17) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, range-partitioned
-    and sorted by training position; written files keep that order."""
-    placed = with_positions(docs, n_words(), cycle, seed)
-    taken = placed.select(*(placed[c] for c in docs.columns), F.explode("mix.positions").alias("_position"))
-    return (taken.repartitionByRange("_position", "doc_id").sortWithinPartitions("_position", "doc_id")
-            .drop("_position"))
+    """The rows of ``docs`` as often as the mix takes them, in training order."""
+    return copies_in_order(with_positions(docs, n_words(), cycle, seed, skip_unused=True)).select(*docs.columns)
+
 
+def mixed_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the mix in training order and tell how many words it takes of
+    every document and when.
 
-def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words the mix takes of every document and when."""
+    What the mix takes is read from its files; the documents that it leaves
+    out are placed once more without their texts."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    placed = with_positions(docs.select("doc_id", "source", n_words().alias("size")), F.col("size"))
-    return placed.select(
+    mix = written(copies_in_order(with_positions(docs, n_words(), skip_unused=True)),
+                  f"{out_dir or run_folder(spark, 'training-mix')}/mix")
+    sizes = docs.select("doc_id", "source", n_words().alias("size"))
+    left_out = with_positions(sizes, F.col("size")).where(F.size("mix.positions") == 0)
+    one_each = mix.where(F.col("_pass") == 0).select("doc_id", "mix").unionByName(left_out.select("doc_id", "mix"))
+    return one_each.select(
         "doc_id", "mix.size", "mix.source_size", "mix.target",
         (F.col("mix.size") * F.size("mix.positions")).alias("taken"), "mix.positions")

@@ -41,6 +41,18 @@ def test_mix_of_documents(spark, tables_dir):
         assert abs(taken[s] - target[s]) <= largest
 
 
+def test_mix_is_written_in_training_order(spark, tables_dir, out_dir):
+    rows = mixed_documents(spark, tables_dir, out_dir).collect()
+    files = spark.read.parquet(f"{out_dir}/mix").select(
+        "doc_id", F.sha2("text", 256).alias("text"), F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.row_index").alias("row")).collect()
+    in_files = sorted(files, key=lambda r: (r.file, r.row))
+    assert [r.doc_id for r in in_files] == [i for _, i in sorted((p, r.doc_id) for r in rows for p in r.positions)]
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", F.sha2("text", 256).alias("text"))
+    text = {r.doc_id: r.text for r in docs.collect()}
+    assert all(r.text == text[r.doc_id] for r in in_files)
+
+
 def test_sources_stop_at_three_passes(spark):
     docs = spark.createDataFrame([(1, "a", 1), (2, "b", 1000), (3, "c", 10), (4, None, 50)],
                                  "doc_id long, source string, size long")
