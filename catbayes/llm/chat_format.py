@@ -1,10 +1,11 @@
 """Chat formatting of records that come in many layouts.
 
-Prompt, instruction and message records differ in the fields they fill.  The
-set of filled nested field paths of a record, sorted and hashed, is its
-fingerprint, and a table of declarative mappings tells for each fingerprint
-how to read the record as turns of (role, text).  New layouts need an entry in
-the table and no code.
+Prompt, instruction and message records differ in the fields they fill.  A
+table of declarative mappings names nested field paths (``data.prompt``,
+``messages[].role``).  Those of them that a record fills, sorted and hashed,
+are its fingerprint, which tells how to read the record as turns of (role,
+text); fields that no mapping names make no difference.  New layouts need an
+entry in the table and no code.
 
 Turns are written as
 
@@ -75,25 +76,39 @@ def fingerprint(paths: set[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-def filled_paths(schema: T.StructType, record: str) -> dict[str, Column]:
-    """For each leaf path of a record column: whether a row fills it.  Inside
-    arrays of structs one filled element is enough."""
-    has = lambda name: lambda element: element[name].isNotNull()
-    found = {}
+def leaf_paths(schema: T.StructType) -> list[str]:
+    """Paths of all fields that hold no further fields: ``.`` leads into a
+    struct and ``[].`` into the structs of an array."""
+    found = []
     for field in schema:
-        column = F.col(record)[field.name]
-        if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
-            for inner in field.dataType.elementType.names:
-                found[f"{field.name}[].{inner}"] = F.exists(column, has(inner))
+        inner, step = field.dataType, "."
+        if isinstance(inner, T.ArrayType):
+            inner, step = inner.elementType, "[]."
+        if isinstance(inner, T.StructType):
+            found += [f"{field.name}{step}{path}" for path in leaf_paths(inner)]
         else:
-            found[field.name] = column.isNotNull()
+            found.append(field.name)
     return found
 
 
-def record_fingerprint(schema: T.StructType, record: str) -> Column:
-    names = [F.when(F.coalesce(is_filled, F.lit(False)), F.lit(path))
-             for path, is_filled in sorted(filled_paths(schema, record).items())]
-    return F.sha2(F.array_join(F.array(*names), "\n"), 256)
+def value_at(column: Column, path: str) -> Column:
+    for name in path.split("."):
+        column = column[name]
+    return column
+
+
+def is_filled(column: Column, path: str) -> Column:
+    """Whether a row fills a path.  Inside arrays one filled element is enough."""
+    outer, _, inner = path.partition("[].")
+    value = value_at(column, outer)
+    return F.exists(value, lambda element: is_filled(element, inner)) if inner else value.isNotNull()
+
+
+def record_fingerprint(schema: T.StructType, record: str, mappings: tuple[Mapping, ...] = MAPPINGS) -> Column:
+    named = {path for mapping in mappings for path in mapping.paths()}
+    names = [F.when(F.coalesce(is_filled(F.col(record), path), F.lit(False)), F.lit(path))
+             for path in sorted(named.intersection(leaf_paths(schema)))]
+    return F.sha2(F.array_join(F.array(*names).cast("array<string>"), "\n"), 256)
 
 
 def as_turns(mapping: Mapping, record: str) -> Column:
@@ -101,14 +116,15 @@ def as_turns(mapping: Mapping, record: str) -> Column:
     turn = lambda role, text: F.struct(F.coalesce(role, F.lit("")).alias("role"),
                                        F.coalesce(text, F.lit("")).alias("text"))
     single = F.filter(F.array(*(
-        F.when(F.col(record)[path].isNotNull(), turn(F.lit(role), F.col(record)[path].cast("string")))
+        F.when(value_at(F.col(record), path).isNotNull(),
+               turn(F.lit(role), value_at(F.col(record), path).cast("string")))
         for role, path in mapping.turns)), lambda t: t.isNotNull()) if mapping.turns else None
     if not mapping.messages:
         return single
     array, role, text = mapping.messages
     named = F.create_map(*(F.lit(x) for pair in ROLE_NAMES.items() for x in pair))
-    many = F.transform(F.col(record)[array],
-                       lambda m: turn(F.coalesce(named[m[role]], m[role]), m[text].cast("string")))
+    many = F.transform(value_at(F.col(record), array), lambda m: turn(
+        F.coalesce(named[value_at(m, role)], value_at(m, role)), value_at(m, text).cast("string")))
     return many if single is None else F.concat(single, many)
 
 
@@ -135,7 +151,7 @@ def format_chats(records: DataFrame, record: str = "record", mappings: tuple[Map
     chat as one string) and ``loss_spans``: (start, length) in code points of
     the texts of ``learn_from``, whose tokens carry the training loss."""
     schema = records.schema[record].dataType
-    present = set(filled_paths(schema, record))
+    present = set(leaf_paths(schema))
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
     for mapping in mappings:
         if set(mapping.paths()) - set(mapping.optional) <= present:
@@ -151,7 +167,7 @@ def format_chats(records: DataFrame, record: str = "record", mappings: tuple[Map
         F.when(p["learn"], F.array_append(done["spans"], F.struct(
             (done["at"] + F.length(p["head"])).alias("start"), F.length(p["body"]).alias("length"))))
         .otherwise(done["spans"]).alias("spans"))
-    return (records.withColumn("layout", record_fingerprint(schema, record))
+    return (records.withColumn("layout", record_fingerprint(schema, record, mappings))
             .withColumn("_turns", turns).withColumn("_pieces", pieces)
             .withColumn("formatted", F.array_join(F.transform(
                 "_pieces", lambda p: F.concat(p["head"], p["body"], F.lit(END))), ""))

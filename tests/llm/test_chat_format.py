@@ -5,8 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from catbayes.llm.chat_format import (conversation_records, format_chats, formatted_chat_report, read_learned,
-                                      read_turns)
+from catbayes.llm.chat_format import (MAPPINGS, Mapping, conversation_records, format_chats, formatted_chat_report,
+                                      read_learned, read_turns)
 
 
 def test_layouts_become_the_same_turns(spark):
@@ -22,6 +22,18 @@ def test_layouts_become_the_same_turns(spark):
     assert len({r.layout for r in rows}) == 7
 
 
+def test_nested_and_further_fields(spark):
+    records = spark.read.json(spark.sparkContext.parallelize([
+        '{"data": {"prompt": "q", "response": "a"}}', '{"id": 7, "prompt": "q", "response": "a", "meta": {"lang": "en"}}',
+        '{"chat": {"turns": [{"by": {"role": "user"}, "text": "q"}, {"by": {"role": "assistant"}, "text": "a"}]}}',
+        '{"id": 8}']))
+    nested = (Mapping(turns=(("user", "data.prompt"), ("assistant", "data.response"))),
+              Mapping(messages=("chat.turns", "by.role", "text")))
+    rows = format_chats(records.select(F.struct("*").alias("record")), mappings=MAPPINGS + nested).collect()
+    plain = "<|im_start|>user\nq<|im_end|>\n<|im_start|>assistant\na<|im_end|>\n"
+    assert [r.formatted for r in rows] == [plain] * 3 + [None]
+
+
 def test_any_text_survives(spark):
     rng = random.Random(7)
     parts = ["<", "|", "\\", ">", "\n", "<|im_end|>", "<|im_start|>", "<\\|", "assistant", "é", "🙂", " ", "n", "$1"]
