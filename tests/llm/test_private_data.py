@@ -45,6 +45,15 @@ def test_further_kinds():
         ("secret", "abc12345")]
 
 
+def test_words_between_cue_and_account_number():
+    number = "GB82 WEST 1234 5698 7654 32"
+    for cue in ("account number: ", "IBAN no. ", "Kontonummer ", "Account number is ", "account no. (IBAN): ", "IBAN "):
+        text = f"My {cue}{number}, thanks"
+        assert [(k, text[a:b]) for a, b, k in private_spans(text) if k == "account"] == [("account", number)], cue
+    assert not [s for s in private_spans("account number: GB00 WEST 1234 5698 7654 32") if s[2] == "account"]
+    assert not [s for s in private_spans(f"account of what we did in May {number}") if s[2] == "account"]
+
+
 def test_long_digit_runs():
     assert base("9" * 10_000 + ".1.1.1") == []
     assert base("0" * 5000 + "1.1.1.1") == [(0, 5007, "ip")]
