@@ -9,9 +9,10 @@ benchmark, and each hit is extended word by word to the longest common
 passage; passages of ``SPAN`` words and more count.  An item shorter than that
 has no full window, so it is looked for as a whole.
 
-The benchmark goes to the tasks in blocks of at most about ``block_words``
-words, and each block meets all documents, so memory does not depend on the
-size of either side.  Nothing is grouped by passage: a passage that many
+The benchmark goes to the tasks in blocks of about ``block_words`` words, and
+each block meets all documents.  What a block finds is written and the block
+released before the next one is read, so driver and tasks hold one at a time;
+the time grows with the number of blocks.  Nothing is grouped by passage: a passage that many
 documents share costs each of them its own look-up only.
 
 Null and empty texts have no words; items without words are never found.  Of
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catbayes.llm.texts import bound_batches, struct_of
+from catbayes.sources.storage import run_folder, written
 
 GRAM = 5
 WINDOW = 6
@@ -130,7 +132,8 @@ def extend(doc: np.ndarray, item: np.ndarray, at: int, place: int) -> tuple[int,
 
 
 PASSAGE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("item", pa.string())])
-PASSAGES = "array<struct<start:bigint,end:bigint,item:string>>"
+PASSAGE_TYPE = "struct<start:bigint,end:bigint,item:string>"
+PASSAGES = f"array<{PASSAGE_TYPE}>"
 
 
 def with_shared_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
@@ -138,23 +141,36 @@ def with_shared_passages(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     """``docs`` with a struct in column ``into``: ``n_words`` and
     ``passages``, an array of (start, end, item) in word positions.
 
-    ``benchmark`` has item_id and text.  Its blocks are cut by a hash of the
-    id so that each has ``block_words`` words on average at most."""
+    ``benchmark`` has item_id and text.  Its blocks are cut by a hash of both
+    so that each has ``block_words`` words on average at most.  With more than
+    one block, documents and passages are written to a new run folder."""
     spark = docs.sparkSession
     bound_batches(spark)
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(size / 5 / block_words))
-    found = docs.withColumn(into, F.lit(None))
-    parts = []
+    held = lambda rows: spark.sparkContext.broadcast([(r.id, r.text) for r in rows.collect()])
+    if n_blocks == 1:
+        return docs.withColumn(into, look_up(held(items))(F.col(text)))
+
+    folder = run_folder(spark, "benchmark-passages")
+    items = written(items.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks))), f"{folder}/items")
     for k in range(n_blocks):
-        rows = items.where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == k).collect()
-        block = spark.sparkContext.broadcast([(r.id, r.text) for r in rows])
-        found = found.withColumn(f"_block_{k}", look_up(block)(F.col(text)))
-        parts.append(f"_block_{k}")
-    passages = F.flatten(F.array(*(F.col(p)["passages"] for p in parts)))
-    return found.withColumn(into, F.struct(F.col(parts[0])["n_words"].alias("n_words"),
-                                           passages.alias("passages"))).drop(*parts)
+        block = held(items.where(F.col("block") == k))
+        found = look_up(block)(F.col(text))
+        if k == 0:
+            first = written(docs.withColumn(into, found), f"{folder}/documents").select(
+                "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        else:
+            (first.select("_file", "_row", F.explode(found["passages"]).alias("_passage"))
+             .write.mode("append").parquet(f"{folder}/passages"))
+        block.destroy()
+    further = (spark.read.schema(f"_file string, _row long, _passage {PASSAGE_TYPE}").parquet(f"{folder}/passages")
+               .groupBy("_file", "_row").agg(F.collect_list("_passage").alias("_further")))
+    passages = F.concat(F.col(into)["passages"], F.coalesce("_further", F.array().cast(PASSAGES)))
+    return (first.join(further, ["_file", "_row"], "left")
+            .withColumn(into, F.struct(F.col(into)["n_words"].alias("n_words"), passages.alias("passages")))
+            .drop("_file", "_row", "_further"))
 
 
 def look_up(block):

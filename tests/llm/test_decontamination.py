@@ -1,8 +1,10 @@
 import random
 import re
 
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
+from catbayes.llm import decontamination
 from catbayes.llm.decontamination import count_covered, with_shared_passages
 
 
@@ -48,6 +50,19 @@ def test_equals_window_search(spark):
     compare(spark, docs, items, block_words=200)
 
 
+def test_one_block_is_held_at_a_time(spark, odd_docs, monkeypatch):
+    events, look_up, destroy = [], decontamination.look_up, Broadcast.destroy
+    monkeypatch.setattr(decontamination, "look_up", lambda block: events.append("held") or look_up(block))
+    monkeypatch.setattr(Broadcast, "destroy", lambda self, *a: events.append("released") or destroy(self, *a))
+    benchmark = spark.createDataFrame([(None, f"w{i} same words here") for i in range(20)] + [(1, "same words here")],
+                                      "item_id long, text string")
+    found = with_shared_passages(odd_docs, benchmark, block_words=20)
+    assert events == ["held", "released"] * (len(events) // 2) and len(events) >= 4
+    assert found.columns == [*odd_docs.columns, "leaks"]
+    rows = found.collect()
+    assert len(rows) == odd_docs.count() and sum(bool(r.leaks.passages) for r in rows) == 4
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, "same words here"), (2, None)], "item_id long, text string")
     found = with_shared_passages(odd_docs, benchmark)
