@@ -43,19 +43,30 @@ def feature_counts(labelled: DataFrame, by: Sequence[str] = (), vec: str = "feat
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def count_rows(labelled: DataFrame, by: Sequence[str] = (), vec: str = "features") -> DataFrame:
+def counted_vectors(labelled: DataFrame, by: Sequence[str] = (), vec: str = "features") -> DataFrame:
+    """``by..., features, label, n``: equal rows once, with their number.
+
+    Written once, this small table stands in for the rows: models, vectors to
+    score and tallies all follow from it."""
+    return labelled.groupBy(*by, vec, "label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def count_rows(labelled: DataFrame, by: Sequence[str] = (), vec: str = "features",
+               weight: str | None = None) -> DataFrame:
     """Class and feature counts in one aggregation:
-    ``by..., kind, pos, value, label, n``.
+    ``by..., kind, pos, value, label, n``.  ``weight`` names a column telling
+    how many rows each row stands for.
 
     Every row is exploded into its non-null cells plus one class cell, so a
     single scan and a single shuffle produce both tables; kind is
     ``'class'`` (pos and value null) or ``'value'``."""
     cell = F.struct(F.lit(-1).alias("pos"), F.lit(None).cast("string").alias("value"))
     cells_of = F.transform(F.col(vec), lambda v, i: F.struct(i.alias("pos"), v.alias("value")))
+    times = F.lit(1).cast("long") if weight is None else F.col(weight)
     exploded = (labelled
-                .select(*by, "label", F.inline(F.concat(F.array(cell), cells_of)))
+                .select(*by, "label", times.alias("_times"), F.inline(F.concat(F.array(cell), cells_of)))
                 .where((F.col("pos") < 0) | F.col("value").isNotNull()))
-    counts = exploded.groupBy(*by, "pos", "value", "label").agg(F.count(F.lit(1)).alias("n"))
+    counts = exploded.groupBy(*by, "pos", "value", "label").agg(F.sum("_times").alias("n"))
     is_class = F.col("pos") < 0
     return counts.select(*by, F.when(is_class, "class").otherwise("value").alias("kind"),
                          F.when(~is_class, F.col("pos")).alias("pos"), "value", "label", "n")

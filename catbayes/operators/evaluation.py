@@ -21,15 +21,19 @@ def mark_correct(df: DataFrame, label: str = "label", prediction: str = "predict
     return df.withColumn("correct", F.coalesce(F.col(prediction) == F.col(label), F.lit(False)))
 
 
-def verdict_counts(df: DataFrame, by: Sequence[str] = (), col: str = "correct") -> DataFrame:
-    """``by..., correct, n``: one row per verdict that occurs."""
-    return df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("n"))
+def verdict_counts(df: DataFrame, by: Sequence[str] = (), col: str = "correct",
+                   weight: str | None = None) -> DataFrame:
+    """``by..., correct, n``: one row per verdict that occurs.  ``weight``
+    names a column telling how many rows each row stands for."""
+    return df.groupBy(*by, col).agg((F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("n"))
 
 
-def accuracy(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def accuracy(df: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """``by..., n, correct, accuracy`` from rows carrying ``correct``."""
-    agg = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                              F.count(F.when(F.col("correct"), 1)).alias("correct"))
+    times = F.lit(1).cast("long") if weight is None else F.col(weight)
+    right = F.sum(F.when(F.col("correct"), times).otherwise(0))
+    agg = df.groupBy(*by).agg(F.coalesce(F.sum(times), F.lit(0)).alias("n"),
+                              F.coalesce(right, F.lit(0)).alias("correct"))
     return agg.withColumn("accuracy", F.try_divide(F.col("correct"), F.col("n")).cast("double"))
 
 

@@ -43,8 +43,10 @@ class CountModel:
 
     # -- construction -----------------------------------------------------
     @classmethod
-    def fit(cls, labelled: DataFrame, by: Sequence[str] = (), vec: str = "features") -> "CountModel":
-        """Count a labelled DataFrame (``features array<string>``, ``label``).
+    def fit(cls, labelled: DataFrame, by: Sequence[str] = (), vec: str = "features",
+            weight: str | None = None) -> "CountModel":
+        """Count a labelled DataFrame (``features array<string>``, ``label``);
+        each row counts as often as its ``weight`` says, else once.
 
         Class and feature counts come from one scan and one aggregation: each
         row contributes its cells plus one class cell (position -1).  That
@@ -52,7 +54,7 @@ class CountModel:
         starts from the written copy, so the rows are never counted again."""
         by = tuple(by)
         folder = run_folder(labelled.sparkSession, "model-counts")
-        return cls.from_count_rows(written(counting.count_rows(labelled, by, vec), f"{folder}/counts"), by)
+        return cls.from_count_rows(written(counting.count_rows(labelled, by, vec, weight), f"{folder}/counts"), by)
 
     def merge(self, other: "CountModel") -> "CountModel":
         """Add the counts of two models key by key."""

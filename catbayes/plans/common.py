@@ -44,6 +44,15 @@ def classify(train: DataFrame, test: DataFrame, by: Sequence[str] = (),
     return mark_correct(attach_predictions(test, preds, by))
 
 
+def classify_counted(counted: DataFrame, model: CountModel, denominator: str = "features") -> DataFrame:
+    """``by..., features, label, n`` (see ``counting.counted_vectors``) with
+    ``prediction`` and ``correct`` added; pass a written table, since it is
+    read twice."""
+    vectors = counting.distinct_vectors(counted, model.by)
+    found = best_class(vectors, *model.scoring_tables(denominator), model.by)
+    return mark_correct(attach_predictions(counted, found, model.by))
+
+
 def holdout_verdicts(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ("line_id",),
                      denominator: str = "features", unseen: str = "skip") -> DataFrame:
     """Accepted test lines classified by the model of the training lines."""

@@ -19,10 +19,10 @@ from catbayes.operators.evaluation import (
 )
 from catbayes.operators.model import CountModel
 from catbayes.operators.scoring import all_class_scores, best_class, smoothed_best_class
-from catbayes.plans.common import holdout_verdicts, labelled, verdict_text
+from catbayes.plans.common import classify_counted, holdout_verdicts, labelled, verdict_text
 from catbayes.plans.training import pooled_model
 from catbayes.sources.lines import read_table
-from catbayes.sources.storage import run_folder
+from catbayes.sources.storage import run_folder, written
 from catbayes.functions.columns import split_fields, utc_date
 
 
@@ -41,7 +41,9 @@ def evaluate_holdout(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Tally of held-out verdicts, ``correct, n``, also written as
     ``verdict<TAB>n`` lines."""
     out = out_dir or run_folder(spark, "evaluate_holdout")
-    verdict_counts(holdout_verdicts(spark, tables_dir)).write.parquet(f"{out}/tally")
+    model = CountModel.fit(labelled(spark, tables_dir, "train_lines", ()))
+    test = written(counting.counted_vectors(labelled(spark, tables_dir, "test_lines", ())), f"{out}/test_vectors")
+    verdict_counts(classify_counted(test, model), weight="n").write.parquet(f"{out}/tally")
     result = spark.read.parquet(f"{out}/tally")
     result.select(F.concat_ws("\t", F.when(F.col("correct"), "true").otherwise("false"),
                               F.col("n").cast("string")).alias("value")).write.text(f"{out}/tally_lines")

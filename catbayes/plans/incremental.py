@@ -1,68 +1,41 @@
-"""Keeping a stored count table up to date as training lines land.
-
-The store is a folder of versions, ``v00000-...``, ``v00001-...``: each merge
-writes a new version (the old one stays readable while it is written) and
-records the merged batch in the store's ledger, so merging the same batch a
-second time changes nothing.  The current version is the highest one whose
-ledger entry exists.
-"""
+"""Keeping stored counts up to date as training lines land."""
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catbayes.operators.model import CountModel
 from catbayes.plans.common import labelled
+from catbayes.sources.batches import BatchTable
 from catbayes.sources.storage import run_folder
 
 KEY = ["kind", "pos", "value", "label"]
 CUTOFF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
-class CountStore:
-    """A versioned count table with a ledger of merged batches."""
+def summed(rows: DataFrame) -> DataFrame:
+    """Counts added up by key; what adds up to nothing has no row."""
+    return rows.groupBy(*KEY).agg(F.sum("n").alias("n")).where("n <> 0")
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
 
-    def _ledger(self) -> list[tuple[int, str, str]]:
-        try:
-            rows = self.spark.read.parquet(f"{self.path}/ledger").collect()
-        except Exception as err:  # no ledger yet: an empty store
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            return []
-        return sorted((r["version"], r["batch"], r["folder"]) for r in rows)
+class CountStore(BatchTable):
+    """Class and feature counts (``kind, pos, value, label, n``) that batches
+    add to, or take from with negative counts."""
 
-    def current(self) -> DataFrame | None:
-        ledger = self._ledger()
-        if not ledger:
-            return None
-        return self.spark.read.parquet(f"{self.path}/{ledger[-1][2]}")
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 16):
+        super().__init__(spark, path, "kind string, pos int, value string, label string, n bigint",
+                         summed, compact_after)
 
     def merge(self, batch: str, delta: DataFrame) -> DataFrame:
-        """Add ``delta`` counts (``kind, pos, value, label, n``) by key and
-        insert new keys, unless ``batch`` was merged before.
-
-        Each attempt writes to a folder of its own, which counts only once the
-        ledger names it, so a merge that broke off can be repeated."""
-        ledger = self._ledger()
-        if any(b == batch for _, b, _ in ledger):
-            return self.current()
-        version = ledger[-1][0] + 1 if ledger else 0
-        base = self.current()
-        rows = delta.select(*KEY, "n") if base is None else base.unionByName(delta.select(*KEY, "n"))
-        folder = f"v{version:05d}-{uuid.uuid4().hex[:8]}"
-        rows.groupBy(*KEY).agg(F.sum("n").alias("n")).write.parquet(f"{self.path}/{folder}")
-        self.spark.createDataFrame([(version, batch, folder)], "version int, batch string, folder string") \
-            .write.mode("append").parquet(f"{self.path}/ledger")
+        self.add(batch, delta)
         return self.current()
 
+    def model(self) -> CountModel:
+        return CountModel.from_count_rows(self.current())
+
 
 def upsert_model_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the counts of the training lines landed before 2026-07-01, then

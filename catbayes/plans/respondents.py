@@ -4,6 +4,8 @@ unlabelled ones and monthly mixes."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from catbayes.operators import counting
 from catbayes.operators.evaluation import accuracy, attach_predictions, mark_correct
 from catbayes.operators.model import CountModel
 from catbayes.operators.scoring import best_class
+from catbayes.sources.batches import BatchTable
 from catbayes.sources.lines import read_table
 from catbayes.sources.storage import run_folder
 
@@ -22,6 +25,10 @@ ANSWERS = ["age", "sector", "schooling", "marital", "occupation", "household", "
 RESPONDENT_COLUMNS = ["respondent_id", "revision", "site", "surveyed_at", "ingested_at", *ANSWERS,
                       "income_band", "notes"]
 
+_TYPES = {"respondent_id": "bigint", "surveyed_at": "timestamp", "ingested_at": "timestamp",
+          **dict.fromkeys(["revision", "age", "weekly_hours", "tenure_years"], "int")}
+RESPONDENT_SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in RESPONDENT_COLUMNS)
+
 
 def latest_revisions(deliveries: DataFrame) -> DataFrame:
     """One row per respondent: the delivery with the highest revision.
@@ -36,12 +43,10 @@ def latest_revisions(deliveries: DataFrame) -> DataFrame:
     return latest.select("respondent_id", *[F.col(f"_row.{c}").alias(c) for c in ["revision", *others]])
 
 
-def upsert_snapshot(snapshot: DataFrame | None, deliveries: DataFrame) -> DataFrame:
-    """Merge new deliveries into a latest-revision snapshot."""
-    rows = deliveries.select(*RESPONDENT_COLUMNS)
-    if snapshot is not None:
-        rows = snapshot.select(*RESPONDENT_COLUMNS).unionByName(rows)
-    return latest_revisions(rows)
+def respondent_snapshot(spark: SparkSession, path: str) -> BatchTable:
+    """The stored newest revision of every respondent.  Deliveries are merged
+    into it in batches; a lower revision that arrives late changes nothing."""
+    return BatchTable(spark, path, RESPONDENT_SCHEMA, latest_revisions)
 
 
 def answer_vector(df: DataFrame) -> DataFrame:
@@ -61,10 +66,22 @@ def labelled_respondents(latest: DataFrame) -> DataFrame:
 
 
 def latest_respondent_revisions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert all deliveries into a snapshot keyed by respondent and return it."""
-    out = out_dir or run_folder(spark, "latest_respondent_revisions")
-    upsert_snapshot(None, read_table(spark, tables_dir, "respondents")).write.parquet(f"{out}/snapshot")
-    return spark.read.parquet(f"{out}/snapshot")
+    """Merge the deliveries into the snapshot stored under ``out_dir`` and
+    return it.  Each call merges what was ingested since the last one."""
+    stored = respondent_snapshot(spark, f"{out_dir or run_folder(spark, 'latest_respondent_revisions')}/snapshot")
+    deliveries = read_table(spark, tables_dir, "respondents")
+    merge_deliveries(stored, deliveries)
+    return stored.current()
+
+
+def merge_deliveries(stored: BatchTable, deliveries: DataFrame) -> None:
+    """Merge those of ``deliveries`` that are newer than what is stored, or
+    that the snapshot has not seen: per respondent only the newest counts, and
+    only if its revision is higher than the stored one."""
+    newest = latest_revisions(deliveries)
+    known = stored.current().select("respondent_id", F.col("revision").alias("known"))
+    higher = newest.join(known, "respondent_id", "left").where("known IS NULL OR revision > known").drop("known")
+    stored.add(uuid.uuid4().hex, higher)
 
 
 def fit_from_respondents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

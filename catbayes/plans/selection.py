@@ -18,7 +18,8 @@ from catbayes.operators import counting
 from catbayes.operators.evaluation import accuracy, attach_predictions, mark_correct
 from catbayes.operators.model import CountModel
 from catbayes.operators.scoring import best_class, smoothed_best_class
-from catbayes.plans.common import classify, labelled
+from catbayes.plans.common import classify_counted, labelled
+from catbayes.sources.storage import run_folder, written
 
 FOLDS = (0, 1, 2, 3, 4)
 ALPHAS = (0.01, 0.1, 0.5, 1.0, 2.0, 5.0)
@@ -47,11 +48,15 @@ def folded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_validated_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five-fold cross-validated accuracy: fold = ``line_id % 5``."""
-    lines = folded_lines(spark, tables_dir)
-    models = leave_fold_out(CountModel.fit(lines, ["fold"]), FOLDS)
-    verdicts = classify(None, lines, by=["fold"], model=models)
-    return accuracy(verdicts, ["fold"]).select("fold", "n", "correct", "accuracy")
+    """Five-fold cross-validated accuracy: fold = ``line_id % 5``.
+
+    The lines are read once; equal vectors of a fold are counted and scored
+    together."""
+    vectors = written(counting.counted_vectors(folded_lines(spark, tables_dir), ["fold"]),
+                      f"{run_folder(spark, 'cross-validation')}/vectors")
+    models = leave_fold_out(CountModel.fit(vectors, ["fold"], weight="n"), FOLDS)
+    verdicts = classify_counted(vectors, models)
+    return accuracy(verdicts, ["fold"], weight="n").select("fold", "n", "correct", "accuracy")
 
 
 def tune_smoothing_alpha(spark: SparkSession, tables_dir: str, alphas: Sequence[float] = ALPHAS) -> DataFrame:

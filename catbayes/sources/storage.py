@@ -26,8 +26,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/catbayes-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def written(df: DataFrame, path: str) -> DataFrame:
+def written(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """``df`` written to ``path`` as Parquet and read back: later steps start
     from the files, so a lost executor costs no recomputation."""
-    df.write.parquet(path)
+    df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

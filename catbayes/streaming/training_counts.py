@@ -1,60 +1,52 @@
-"""Class and feature counts maintained over training lines read as a stream.
-
-Landed line files (Parquet with ``line_id, src, landed_at, value``) are read
-with Structured Streaming.  Each micro-batch is parsed, its rejected lines
-are appended to a quarantine folder and its counts are merged into a
-:class:`~catbayes.plans.incremental.CountStore` under the batch id.  The
-stream's checkpoint records which files were read; the store's ledger records
-which batches were merged, so a restart after a failure re-runs the last
-batch without counting it twice.
+"""Counts maintained over training lines read as a stream.
+
+Landed line files (Parquet with ``line_id, src, landed_at, value``) are parsed
+batch by batch; lines that cannot be parsed are set aside and the counts of the
+others go into a stored table, each batch once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from catbayes.operators.model import CountModel
+from catbayes.functions.columns import utc_date
+from catbayes.operators import counting
 from catbayes.operators.parse import parse_labelled
 from catbayes.plans.incremental import CountStore
+from catbayes.sources.batches import BatchTable
+from catbayes.streaming.landing import process_landed
 
-LINE_SCHEMA = StructType([
-    StructField("line_id", LongType()),
-    StructField("src", StringType()),
-    StructField("landed_at", TimestampType()),
-    StructField("value", StringType()),
-])
+LINE_SCHEMA = "line_id bigint, src string, landed_at timestamp, value string"
 
 
 def stream_training_counts(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
                            quarantine_dir: str, files_per_batch: int = 100) -> DataFrame:
-    """Count every line file under ``landing_dir`` that has not been counted
-    yet and return the stored counts ``kind, pos, value, label, n``.
-
-    Runs with an available-now trigger: all files present are processed in
-    micro-batches of ``files_per_batch`` files, then the query stops.  Run it
-    again when more files land; the checkpoint carries on where it ended."""
+    """Count the line files under ``landing_dir`` that have not been counted
+    yet and return the stored counts ``kind, pos, value, label, n``."""
     store = CountStore(spark, store_dir)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def count(batch: DataFrame, name: str) -> None:
         parsed = parse_labelled(batch, keep=["line_id"])
-        parsed.where(~F.col("accepted")).select("line_id") \
-            .write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
-        lines = parsed.where("accepted").select("features", "label")
-        store.merge(f"batch-{batch_id}", CountModel.fit(lines).count_rows())
-
-    query = (spark.readStream.schema(LINE_SCHEMA)
-             .option("maxFilesPerTrigger", files_per_batch)
-             .option("recursiveFileLookup", "true")
-             .parquet(landing_dir)
-             .writeStream
-             .foreachBatch(merge_batch)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    current = store.current()
-    if current is None:
-        return spark.createDataFrame([], "kind string, pos int, value string, label string, n bigint")
-    return current
+        parsed.where(~F.col("accepted")).select("line_id").write.mode("overwrite").parquet(f"{quarantine_dir}/{name}")
+        store.add(name, counting.count_rows(parsed.where("accepted")))
+
+    process_landed(spark, LINE_SCHEMA, landing_dir, checkpoint_dir, count, files_per_batch)
+    return store.current()
+
+
+def stream_daily_class_counts(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
+                              files_per_batch: int = 100) -> DataFrame:
+    """Lines per UTC day of landing and class, ``landing_day, label, n``;
+    lines that arrive late are added to their day."""
+    keys = ["landing_day", "label"]
+    store = BatchTable(spark, store_dir, "landing_day date, label string, n bigint",
+                       lambda rows: rows.groupBy(*keys).agg(F.sum("n").alias("n")))
+
+    def count(batch: DataFrame, name: str) -> None:
+        lines = parse_labelled(batch, keep=["landed_at"]).where("accepted")
+        store.add(name, lines.groupBy(utc_date("landed_at").alias("landing_day"), "label")
+                  .agg(F.count(F.lit(1)).alias("n")))
+
+    process_landed(spark, LINE_SCHEMA, landing_dir, checkpoint_dir, count, files_per_batch)
+    return store.current()
