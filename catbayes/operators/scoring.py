@@ -12,12 +12,13 @@ smallest label in byte order; no positive score means no prediction.
 Plan shape, built for large test sets and large models:
 
 1. each distinct vector is scored once (callers pass distinct vectors and
-   join the predictions back to their rows);
+   join the predictions back to their rows) and written with a number, which
+   stands for it in all shuffles;
 2. the vector's cells are equi-joined with the likelihood table on
    (pos, value) -- Spark broadcasts the table when its measured size allows
    and sort-merges otherwise, so the model never has to fit in memory;
 3. the matches are folded per (vector, class) and reduced per vector after a
-   single hash exchange on the vector;
+   single hash exchange on the vector's number;
 4. classes that matched nothing score their prior alone.  Instead of pairing
    every vector with every class, the classes are ranked by
    (prior desc, label asc) and each vector looks up the first rank it did not
@@ -38,6 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catbayes.functions.columns import first_missing_rank, ordered_product, ordered_sum
+from catbayes.sources.storage import run_folder, written
 
 
 def ranked_classes(priors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -48,6 +50,15 @@ def ranked_classes(priors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return priors.select(*by, "label", "prior").withColumn("class_rank", F.row_number().over(w))
 
 
+def numbered(vectors: DataFrame, by: Sequence[str], vec: str) -> DataFrame:
+    """``by..., vec, _vector, _width``: the vectors written with a number each
+    and the number of their values."""
+    rows = vectors.select(*by, vec, F.monotonically_increasing_id().alias("_vector"), _width(vec).alias("_width"))
+    # Dealt out again for equal shares: scored straight from the written files,
+    # cross-validation took half as long again.
+    return written(rows, run_folder(vectors.sparkSession, "vectors")).repartition("_vector")
+
+
 def _start(prior: Column, log_space: bool) -> Column:
     return F.ln(prior) if log_space else prior
 
@@ -59,25 +70,25 @@ def _width(vec: str) -> Column:
 def class_hit_scores(vectors: DataFrame, priors: DataFrame, likelihoods: DataFrame,
                      by: Sequence[str] = (), vec: str = "features", log_space: bool = False,
                      unseen: str = "skip", classes: DataFrame | None = None) -> DataFrame:
-    """Scores of the classes each vector matches at least once:
-    ``by..., features, label, prior, class_rank, hits, score``."""
+    """Scores of the classes that each of the :func:`numbered` vectors matches
+    at least once: ``by..., _vector, label, prior, class_rank, hits, score``."""
     by = list(by)
-    keys = [*by, vec]
+    keys = [*by, "_vector"]
     classes = ranked_classes(priors, by) if classes is None else classes
     term = F.ln("p") if log_space else F.col("p")
     lik = likelihoods.select(*by, "pos", "value", "label", term.alias("t"))
-    cells = (vectors.select(*keys, F.posexplode(vec).alias("pos", "value"))
+    cells = (vectors.select(*keys, "_width", F.posexplode(vec).alias("pos", "value"))
              .where(F.col("value").isNotNull()))
     hits = (cells.join(lik, [*by, "pos", "value"])
             .join(classes, [*by, "label"])
             .repartition(*keys))
     per_class = hits.groupBy(*keys, "label", "prior", "class_rank").agg(
         F.collect_list(F.struct("pos", F.col("t").alias("p"))).alias("terms"),
-        F.count(F.lit(1)).alias("hits"))
+        F.count(F.lit(1)).alias("hits"), F.first("_width").alias("_width"))
     fold = ordered_sum if log_space else ordered_product
     score = fold("terms", _start(F.col("prior"), log_space))
     if unseen == "zero":
-        score = F.when(F.col("hits") == _width(vec), score).otherwise(
+        score = F.when(F.col("hits") == F.col("_width"), score).otherwise(
             F.lit(float("-inf")) if log_space else F.lit(0.0))
     elif unseen != "skip":
         raise ValueError(f"unknown unseen rule {unseen!r}")
@@ -92,7 +103,8 @@ def best_class(vectors: DataFrame, priors: DataFrame, likelihoods: DataFrame,
     In product space a class needs a score above 0 to be predicted; in log
     space (sums of logarithms, no underflow) any finite score counts."""
     by = list(by)
-    keys = [*by, vec]
+    keys = [*by, "_vector"]
+    vectors = numbered(vectors, by, vec)
     classes = ranked_classes(priors, by)
     per_class = class_hit_scores(vectors, priors, likelihoods, by, vec, log_space, unseen, classes)
     valid = F.col("score") > (F.lit(float("-inf")) if log_space else F.lit(0.0))
@@ -102,10 +114,10 @@ def best_class(vectors: DataFrame, priors: DataFrame, likelihoods: DataFrame,
     fb_rank = first_missing_rank(F.coalesce(F.col("ranks"), F.array().cast("array<int>")))
     if unseen == "zero":
         # An unmatched class is ruled out unless the vector has no value at all.
-        fb_rank = F.when(_width(vec) == 0, fb_rank)
+        fb_rank = F.when(F.col("_width") == 0, fb_rank)
     fallback = classes.select(*by, F.col("class_rank").alias("fb_rank"),
                               F.col("label").alias("fb_label"), F.col("prior").alias("fb_prior"))
-    scored = (vectors.select(*keys).join(per_vec, keys, "left")
+    scored = (vectors.join(per_vec, keys, "left")
               .withColumn("fb_rank", fb_rank)
               .join(fallback, [*by, "fb_rank"], "left"))
     fb_score = _start(F.col("fb_prior"), log_space)
@@ -115,7 +127,7 @@ def best_class(vectors: DataFrame, priors: DataFrame, likelihoods: DataFrame,
     hl = F.col("best.label")
     hs = -F.col("best.neg")
     pick_hit = hl.isNotNull() & (fl.isNull() | (hs > fs) | ((hs == fs) & (hl < fl)))
-    return scored.select(*keys,
+    return scored.select(*by, vec,
                          F.when(pick_hit, hl).otherwise(fl).alias("prediction"),
                          F.when(pick_hit, hs).otherwise(fs).alias("score"))
 
@@ -151,13 +163,14 @@ def all_class_scores(vectors: DataFrame, priors: DataFrame, likelihoods: DataFra
     """``by..., features, label, score`` for every class of the model,
     unmatched classes scoring their prior alone."""
     by = list(by)
-    keys = [*by, vec]
+    keys = [*by, "_vector"]
+    vectors = numbered(vectors, by, vec)
     classes = ranked_classes(priors, by)
     hit = class_hit_scores(vectors, priors, likelihoods, by, vec, log_space, "skip", classes) \
         .select(*keys, "label", F.col("score").alias("_hit"))
-    pairs = every_class(vectors, priors, by, vec, classes)
-    return (pairs.join(hit, [*keys, "label"], "left")
-            .select(*keys, "label",
+    pairs = every_class(vectors, priors, by, "_vector", classes)
+    return (pairs.join(hit, [*keys, "label"], "left").join(vectors.select("_vector", vec), "_vector")
+            .select(*by, vec, "label",
                     F.coalesce("_hit", _start(F.col("prior"), log_space)).alias("score")))
 
 
@@ -178,7 +191,8 @@ def smoothed_class_scores(vectors: DataFrame, model, alphas: Sequence[float] = (
     with each class of its model; the matches are carried as a small
     position -> count map per (vector, class)."""
     by = list(model.by)
-    keys = [*by, vec]
+    keys = [*by, "_vector"]
+    vectors = numbered(vectors, by, vec)
     counts = model.features.where(F.col("n") > 0)
     pri = model.priors().select(*by, "label", "prior", F.col("n").alias("n_c"))
     classes = ranked_classes(pri, by).join(pri.select(*by, "label", "n_c"), [*by, "label"])
@@ -191,9 +205,10 @@ def smoothed_class_scores(vectors: DataFrame, model, alphas: Sequence[float] = (
     hits = (vcells.join(counts, [*by, "pos", "value"])
             .groupBy(*keys, "label")
             .agg(F.map_from_entries(F.collect_list(F.struct("pos", "n"))).alias("hitmap")))
-    pairs = (every_class(vectors, pri, by, vec, classes)
+    pairs = (every_class(vectors, pri, by, "_vector", classes)
              .join(pos_v, keys, "left")
-             .join(hits, [*keys, "label"], "left"))
+             .join(hits, [*keys, "label"], "left")
+             .join(vectors.select("_vector", vec), "_vector"))
 
     def log_score(a: Column) -> Column:
         return F.aggregate(
