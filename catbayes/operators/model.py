@@ -135,6 +135,19 @@ class CountModel:
         return cls.from_count_rows(spark.read.parquet(f"{path}/counts"), by)
 
 
+@dataclass(frozen=True)
+class ProbabilityTable:
+    """Models given by their priors and likelihoods alone, as rows of
+    ``by..., kind, pos, value, label, p``; they can score but not be merged."""
+
+    rows: DataFrame
+    by: tuple[str, ...] = field(default=())
+
+    def scoring_tables(self, denominator: str = "features") -> tuple[DataFrame, DataFrame]:
+        return (self.rows.where("kind = 'class'").select(*self.by, "label", F.col("p").alias("prior")),
+                self.rows.where("kind = 'value'").select(*self.by, "pos", "value", "label", "p"))
+
+
 def probability_rows(model: CountModel) -> DataFrame:
     """The probability table in the two-kind layout of the text files:
     ``by..., kind, pos, value, label, n, p``, where class rows carry the

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from catbayes.operators import counting
 from catbayes.operators.evaluation import attach_predictions, mark_correct
-from catbayes.operators.model import CountModel
+from catbayes.operators.model import CountModel, ProbabilityTable
 from catbayes.operators.parse import accepted_lines, parse_labelled
 from catbayes.operators.scoring import best_class
 from catbayes.sources.lines import read_table
@@ -44,7 +44,7 @@ def classify(train: DataFrame, test: DataFrame, by: Sequence[str] = (),
     return mark_correct(attach_predictions(test, preds, by))
 
 
-def classify_counted(counted: DataFrame, model: CountModel, denominator: str = "features") -> DataFrame:
+def classify_counted(counted: DataFrame, model: CountModel | ProbabilityTable, denominator: str = "features") -> DataFrame:
     """``by..., features, label, n`` (see ``counting.counted_vectors``) with
     ``prediction`` and ``correct`` added; pass a written table, since it is
     read twice."""

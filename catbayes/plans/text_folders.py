@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from catbayes.functions.columns import ATTR_PREFIX, CLASS_TAG, TAB, split_fields, utc_month_start
 from catbayes.operators import counting
-from catbayes.operators.model import CountModel, probability_rows
+from catbayes.operators.model import CountModel, ProbabilityTable, probability_rows
 from catbayes.operators.parse import parse_labelled
 from catbayes.plans.common import classify_counted
 from catbayes.sources.count_lines import parse_count_lines, parse_probability_lines
@@ -53,18 +53,9 @@ def read_text_model(spark: SparkSession, path: str) -> CountModel:
     return CountModel.from_count_rows(parse_count_lines(lines, ()).where("accepted"))
 
 
-class TextModel:
-    """Priors and likelihoods read from the lines of a probability table."""
-
-    by = ()
-
-    def __init__(self, spark: SparkSession, path: str):
-        lines = spark.read.option("recursiveFileLookup", "true").text(path)
-        self.rows = parse_probability_lines(lines, ()).where("accepted")
-
-    def scoring_tables(self, denominator: str = "features") -> tuple[DataFrame, DataFrame]:
-        return (self.rows.where("kind = 'class'").select("label", F.col("p").alias("prior")),
-                self.rows.where("kind = 'value'").select("pos", "value", "label", "p"))
+def read_probability_lines(spark: SparkSession, path: str) -> ProbabilityTable:
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return ProbabilityTable(parse_probability_lines(lines, ()).where("accepted"))
 
 
 def evaluate_text(spark: SparkSession, train: str | list[str], test: str | list[str], out_dir: str) -> DataFrame:
@@ -77,7 +68,8 @@ def evaluate_text(spark: SparkSession, train: str | list[str], test: str | list[
     write_model_lines(written(counts, f"{out_dir}/train/counts"), "n", f"{out_dir}/counts")
     model = read_text_model(spark, f"{out_dir}/counts")
     write_model_lines(probability_rows(model), "p", f"{out_dir}/probabilities")
-    verdicts = classify_counted(counted_text(spark, test, f"{out_dir}/test"), TextModel(spark, f"{out_dir}/probabilities"))
+    verdicts = classify_counted(counted_text(spark, test, f"{out_dir}/test"),
+                                read_probability_lines(spark, f"{out_dir}/probabilities"))
 
     verdict = F.when(F.col("correct"), "true").otherwise("false")
     line = F.concat(F.array_join("features", TAB), F.lit(TAB), verdict)
