@@ -82,22 +82,6 @@ def first_missing_rank(ranks: str | Column) -> Column:
     )
 
 
-def digits_to_bigint(c: str | Column) -> Column:
-    """Read a count: decimal digits only, as bigint; anything else (signs,
-    blanks, exponents, overflow) gives null."""
-    c = col_of(c)
-    return F.when(c.rlike("^[0-9]+\\z"), c.try_cast("bigint"))
-
-
-def position_of_attr(c: str | Column) -> Column:
-    """``attr<digits>`` to its integer position; null for anything else."""
-    c = col_of(c)
-    return F.when(
-        c.rlike("^" + ATTR_PREFIX + "[0-9]+\\z"),
-        F.substring(c, len(ATTR_PREFIX) + 1, 1 << 20).try_cast("int"),
-    )
-
-
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     micros_per_day = 86_400_000_000

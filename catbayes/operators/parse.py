@@ -87,8 +87,3 @@ def split_body_fields(prepared: DataFrame, body_col: str = "body", sep: str = ",
             .withColumn("features", F.when(F.col("accepted"),
                                            F.split("_stripped", _lit_regex(sep), -1)))
             .drop("_stripped"))
-
-
-def joined_line(features: str | Column, label: str | Column, sep: str = TAB) -> Column:
-    """Features and label joined back into one line."""
-    return F.concat(F.array_join(features, sep), F.lit(sep), label)

@@ -19,7 +19,7 @@ from catbayes.operators.model import CountModel, ProbabilityTable, probability_r
 from catbayes.operators.parse import parse_labelled
 from catbayes.plans.common import classify_counted
 from catbayes.sources.count_lines import parse_count_lines, parse_probability_lines
-from catbayes.sources.lines import read_table, write_tsv
+from catbayes.sources.lines import read_table, read_text_lines, write_tsv
 from catbayes.sources.storage import run_folder, written
 
 
@@ -27,9 +27,7 @@ def counted_text(spark: SparkSession, paths: str | list[str], out_dir: str) -> D
     """The labelled lines of all text files under ``paths``, equal ones once:
     ``features, label, n``.  Lines that cannot be parsed are written to
     ``out_dir/rejected`` with their file."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(paths).select(
-        "value", F.col("_metadata.file_path").alias("file"))
-    parsed = parse_labelled(lines.withColumn("line", F.col("value")))
+    parsed = parse_labelled(read_text_lines(spark, paths).withColumn("line", F.col("value")))
     kept = [F.when(~F.col("accepted"), F.col(c)).alias(c) for c in ("file", "line")]
     counted = written(parsed.select(*kept, "accepted", "features", "label")
                       .groupBy("accepted", "file", "line", "features", "label").agg(F.count("*").alias("n")),
@@ -49,13 +47,11 @@ def write_model_lines(rows: DataFrame, number: str, path: str) -> None:
 
 def read_text_model(spark: SparkSession, path: str) -> CountModel:
     """The model of count lines written by :func:`write_model_lines`."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    return CountModel.from_count_rows(parse_count_lines(lines, ()).where("accepted"))
+    return CountModel.from_count_rows(parse_count_lines(read_text_lines(spark, path), ()).where("accepted"))
 
 
 def read_probability_lines(spark: SparkSession, path: str) -> ProbabilityTable:
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    return ProbabilityTable(parse_probability_lines(lines, ()).where("accepted"))
+    return ProbabilityTable(parse_probability_lines(read_text_lines(spark, path), ()).where("accepted"))
 
 
 def evaluate_text(spark: SparkSession, train: str | list[str], test: str | list[str], out_dir: str) -> DataFrame:

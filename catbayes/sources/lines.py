@@ -22,8 +22,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Text lines from files, folders or globs as one ``value`` column."""
-    return spark.read.text(paths if isinstance(paths, str) else list(paths))
+    """Text lines from files, globs or folders with all their subfolders:
+    ``value`` and the ``file`` that holds it."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(paths if isinstance(paths, str) else list(paths))
+    return lines.select("value", F.col("_metadata.file_path").alias("file"))
 
 
 def writable(cols: Sequence[str | Column]) -> Column:
@@ -51,11 +53,3 @@ def write_tsv(df: DataFrame, cols: Sequence[str | Column], path: str,
     df.where(ok).select(tsv_line(cols).alias("value")).write.mode(mode).text(path)
     if refused_path is not None:
         df.where(~ok).write.mode(mode).parquet(refused_path)
-
-
-def write_lines_in_order(df: DataFrame, line_col: str, order_col: str, path: str,
-                         mode: str = "errorifexists") -> None:
-    """Write text lines sorted by ``order_col``: a range-partitioned sort, so
-    part files follow each other in order and each is sorted inside."""
-    df.repartitionByRange(order_col).sortWithinPartitions(order_col) \
-        .select(line_col).write.mode(mode).text(path)
