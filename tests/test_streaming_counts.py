@@ -4,7 +4,7 @@ import tempfile
 
 from catbayes.operators.model import CountModel
 from catbayes.operators.parse import accepted_lines, parse_labelled
-from catbayes.streaming.training_counts import LINE_SCHEMA, stream_training_counts
+from catbayes.streaming.training_counts import LINE_SCHEMA, stream_daily_class_counts, stream_training_counts
 
 KEY = ["kind", "pos", "value", "label"]
 
@@ -41,3 +41,16 @@ def test_stream_counts_every_line_once(spark):
     all_lines = spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
     want = CountModel.fit(accepted_lines(parse_labelled(all_lines))).count_rows()
     assert sorted(third.select(*KEY, "n").collect()) == sorted(want.select(*KEY, "n").collect())
+
+
+def test_late_lines_update_their_day(spark, out_dir):
+    """Made-up lines; the second file brings more for the first day."""
+    days = [dt.datetime(2026, 1, 1, 23, 59), dt.datetime(2026, 1, 2)]
+    files = [[(days[0], "a\tx"), (days[1], "a\ty"), (days[1], "only")], [(days[0], "b\tx"), (days[0], "b\t X")]]
+    args = f"{out_dir}/landing", f"{out_dir}/store", f"{out_dir}/checkpoint"
+    for name, lines in enumerate(files):
+        _land(spark, args[0], f"f{name}", [(i, "f", when, text) for i, (when, text) in enumerate(lines)])
+        got = stream_daily_class_counts(spark, *args)
+    assert sorted(map(tuple, got.collect())) == [
+        (days[0].date(), " X", 1), (days[0].date(), "x", 2), (days[1].date(), "y", 1)]
+    assert sorted(stream_daily_class_counts(spark, *args).collect()) == sorted(got.collect())
