@@ -22,6 +22,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,8 +50,10 @@ class PrefixCounts(dict):
         self.tokenizer = tokenizer
         added = tokenizer.get_added_tokens_decoder().values()
         self.added = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)")
-        self.vocabulary = frozenset(tokenizer.get_vocab(with_added_tokens=False))
-        self.longest = max(map(len, self.vocabulary))
+        self.tokens = ahocorasick.Automaton()
+        for token in tokenizer.get_vocab(with_added_tokens=False):
+            self.tokens.add_word(token, token)
+        self.tokens.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def of(self, text: str) -> bytes:
@@ -110,16 +113,14 @@ class PrefixCounts(dict):
     def piece_counts(self, piece: str) -> list[int]:
         """Number of tokens of each prefix of one word, by bytes."""
         last, counts = [""], [0]
-        vocabulary, pairs = self.vocabulary, self.pairs
-        for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = piece[start:end]
-                if token in vocabulary:
-                    pair = last[start], token
-                    if pairs[pair] if pair in pairs else self.may_follow(pair):
-                        last.append(token)
-                        counts.append(counts[start] + 1)
-                        break
+        pairs = self.pairs
+        for end, token in self.tokens.iter(piece):  # at each end the longest first
+            if len(last) == end + 1:
+                start = end + 1 - len(token)
+                pair = last[start], token
+                if pairs[pair] if pair in pairs else self.may_follow(pair):
+                    last.append(token)
+                    counts.append(counts[start] + 1)
         return counts[1:]
 
     def may_follow(self, pair: tuple[str, str]) -> bool:
