@@ -25,8 +25,10 @@ groups of copies at a cost in proportion to their size.  A last round tests
 every remaining pair of list members that are still apart, so no link between
 groups is missed.  There a bitmap of each set, to which every shingle adds one
 bit by exclusive or, settles most pairs at once: two sets differ by at least as
-many shingles as their bitmaps by bits.  Shingles stand for themselves by
-64-bit hashes.
+many shingles as their bitmaps by bits.  Near-copies below the limit share
+hundreds of lists; each member therefore carries the first of its lists, from
+which a pair sees whether it has met before, and meets once.  Shingles stand for
+themselves by 64-bit hashes.
 
 Documents without words have an empty set and are linked with nothing.  An id
 stands for one document: texts of rows that repeat it count as linked.
@@ -56,6 +58,8 @@ SCAN_COST = 0.05
 SHARED = 4
 #: Rounds in which lists link their members to one of them.
 HUB_ROUNDS = 2
+#: Lists of its own that a member carries in the last round.
+CARRIED = 16
 #: Shingles that a task counts at a time.
 COUNTED = 1_000_000
 #: At most this many shingles are kept as frequent ones.
@@ -237,22 +241,31 @@ def list_entries(docs: DataFrame, boundary: int, known: Broadcast) -> DataFrame:
     return docs.select("text").mapInArrow(enter, "signature long, digest long, place int")
 
 
+def least_shared() -> Column:
+    """How many shingles sets ``a`` and ``b`` share at least if linked."""
+    return F.ceil(SIMILAR * (F.col("n_a") + F.col("n_b")) / (100 + SIMILAR))
+
+
 def may_link() -> Column:
     """Whether a meeting in a list counts for sets ``a`` and ``b``.  To be
     linked they must share a number of shingles that depends on both sizes, so
     they must meet early in the order of both."""
     smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    shared = F.ceil(SIMILAR * (F.col("n_a") + F.col("n_b")) / (100 + SIMILAR))
-    early = lambda side: F.col(f"place_{side}") < F.col(f"n_{side}") - shared + SHARED
+    early = lambda side: F.col(f"place_{side}") < F.col(f"n_{side}") - least_shared() + SHARED
     return (100 * smaller >= SIMILAR * larger) & early("a") & early("b")
 
 
+def lists_needed(smaller: Column, boundary: int) -> Column:
+    """In how many lists linked sets meet at least, by the size of the smaller."""
+    return F.when(smaller <= boundary, 1).otherwise(F.least(F.lit(SHARED), F.ceil(SIMILAR * smaller / 100)))
+
+
 def candidate_pairs(met: DataFrame, boundary: int) -> DataFrame:
     """Pairs (a, b) of documents that meet in as many lists as linked ones of
-    their sizes would, from one row (a, b, n_a, n_b) for each meeting."""
-    smaller = F.least("n_a", "n_b")
-    least = F.when(smaller <= boundary, 1).otherwise(F.least(F.lit(SHARED), F.ceil(SIMILAR * smaller / 100)))
-    return (met.groupBy("a", "b").agg(F.count("*").alias("times"), F.max(least).alias("least"))
+    their sizes would, from rows (a, b, n_a, n_b, times) that each stand for
+    one or more meetings."""
+    least = lists_needed(F.least("n_a", "n_b"), boundary)
+    return (met.groupBy("a", "b").agg(F.sum("times").alias("times"), F.max(least).alias("least"))
             .where("times >= least").select("a", "b"))
 
 
@@ -268,7 +281,7 @@ def met_with_hub(lists: DataFrame, turn: int) -> DataFrame:
     both = lists.withColumn("hub", hub).select(
         *(F.col(f"hub.{c}").alias(f"{c}_a") for c in MEMBER), *(F.col(c).alias(f"{c}_b") for c in MEMBER))
     return both.where("component_a <> component_b").where(may_link()).select(
-        F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "n_a", "n_b")
+        F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "n_a", "n_b", F.lit(1).alias("times"))
 
 
 def bitmaps_allow() -> Column:
@@ -278,14 +291,37 @@ def bitmaps_allow() -> Column:
     return (100 + SIMILAR) * differ <= (100 - SIMILAR) * (F.col("n_a") + F.col("n_b"))
 
 
-def met_apart(lists: DataFrame, bitmaps: DataFrame) -> DataFrame:
+def met_apart(lists: DataFrame, bitmaps: DataFrame, boundary: int) -> DataFrame:
     """The pairs of members of a list that are in different groups and may be
-    similar by their bitmaps, from (doc, bitmap)."""
-    lists = lists.join(bitmaps, "doc")
-    a, b = (lists.select("signature", *(F.col(c).alias(f"{c}_{side}") for c in (*MEMBER, "bitmap"))) for side in "ab")
+    similar by their bitmaps, from (doc, bitmap).
+
+    Members left in fewer lists than any link needs are passed over.  Of two
+    linked sets, the one whose prefix ends first in the common order shares no
+    shingle of it but through lists, so ``most`` bounds what they share.
+
+    Members carry the first ``CARRIED`` of their lists, in the order of their
+    shingles.  A pair that shares enough of those meets in the first one only,
+    which counts if any does; a pair that shares too few meets in each list,
+    unless both carry all their lists."""
+    smallest = F.ceil(SIMILAR * F.col("n") / 100)  # of the sets that one of size n is linked with
+    missed = F.col("n") - smallest + F.least(F.lit(SHARED), smallest) - F.size("all")
+    carried = (lists.groupBy("doc", "n").agg(F.sort_array(F.collect_list(F.struct("place", "signature"))).alias("all"))
+               .where(F.size("all") >= lists_needed(smallest, boundary))
+               .select("doc", F.slice("all.signature", 1, CARRIED).alias("first"), (F.size("all") <= CARRIED).alias("whole"),
+                       F.when(smallest > boundary, F.col("n") - missed).otherwise(F.col("n")).alias("most")))
+    lists = lists.join(carried.join(bitmaps, "doc"), "doc")
+    a, b = (lists.select("signature", *(F.col(c).alias(f"{c}_{side}")
+                                        for c in (*MEMBER, "bitmap", "first", "whole", "most"))) for side in "ab")
+    common = F.array_intersect("first_a", "first_b")
+    needed = lists_needed(F.least("n_a", "n_b"), boundary)
+    enough = F.size(common) >= needed
+    once = F.when(enough, F.col("signature") == F.get(common, F.lit(0))).otherwise(
+        ~(F.col("whole_a") & F.col("whole_b")))
     return (a.join(b, "signature").where("doc_a < doc_b AND component_a <> component_b")
-            .where(may_link()).where(bitmaps_allow())
-            .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "n_a", "n_b"))
+            .where(may_link()).where(F.greatest("most_a", "most_b") >= least_shared())
+            .where(bitmaps_allow()).where(once)
+            .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "n_a", "n_b",
+                    F.when(enough, needed).otherwise(1).alias("times")))
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -354,7 +390,8 @@ def similar_groups(docs: DataFrame, folder: str) -> DataFrame:
                    .select("signature", "doc", "n", "place", F.coalesce("component", "doc").alias("component")))
             apart = F.min("component").over(in_list) != F.max("component").over(in_list)
             lists = written(now.withColumn("open", apart).where("open").drop("open"), f"{folder}/open-{turn}")
-        met = met_with_hub(lists, turn) if turn < HUB_ROUNDS else met_apart(lists, distinct.select("doc", "bitmap"))
+        met = (met_with_hub(lists, turn) if turn < HUB_ROUNDS
+               else met_apart(lists, distinct.select("doc", "bitmap"), boundary))
         lists = lists.drop("component")
         links = linked(candidate_pairs(met, boundary), docs, f"{folder}/round-{turn}")
         if components is not None:

@@ -59,6 +59,25 @@ def test_groups_equal_comparing_all_pairs(spark, out_dir, monkeypatch, boundary)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in groups.collect()} == by_definition(docs)
 
 
+@pytest.mark.parametrize("carried", [3, 16])
+def test_groups_of_copies_around_the_limit(spark, out_dir, monkeypatch, carried):
+    """Made-up copies of one text, most pairs of them just below the limit."""
+    monkeypatch.setattr(shingle_join, "CARRIED", carried)
+    monkeypatch.setattr(shingle_join, "cheapest_boundary", lambda by_size: 12)
+    rng, texts = random.Random(5), []
+    words = [f"w{rng.randrange(5000)}" for _ in range(300)]
+    for k in range(70):
+        copy = words[:rng.randint(260, 300)]
+        for at in rng.sample(range(len(copy)), rng.randint(3, 12)):
+            copy[at] = f"edit{rng.randrange(40)}"
+        texts.append(" ".join(copy))
+    docs = list(enumerate(texts))
+    groups = similar_groups(spark.createDataFrame(docs, "doc_id long, text string"), out_dir)
+    expected = by_definition(docs)
+    assert 1 < len({top for _, top in expected.values()}) < len(docs)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in groups.collect()} == expected
+
+
 def test_boundary_follows_the_cost():
     def boundary(mates):
         """With lists of ``mates`` members for sets of every size."""
