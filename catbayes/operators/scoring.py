@@ -17,8 +17,9 @@ Plan shape, built for large test sets and large models:
 2. the vector's cells are equi-joined with the likelihood table on
    (pos, value) -- Spark broadcasts the table when its measured size allows
    and sort-merges otherwise, so the model never has to fit in memory;
-3. the matches are folded per (vector, class) and reduced per vector after a
-   single hash exchange on the vector's number;
+3. the matches are folded per (vector, class) and reduced per vector where
+   they are: the vectors are dealt out by their number before, so a model
+   small enough to be broadcast leaves nothing to shuffle;
 4. classes that matched nothing score their prior alone.  Instead of pairing
    every vector with every class, the classes are ranked by
    (prior desc, label asc) and each vector looks up the first rank it did not
@@ -26,6 +27,9 @@ Plan shape, built for large test sets and large models:
    equi-join.  The work is proportional to the matches, not to
    vectors x classes.
 
+Jobs that need the score of every class keep one row per vector with an array
+of scores.
+
 ``by`` columns score against several models at once (folds, sites, model
 versions): vectors and model tables carrying the same ``by`` values belong
 together.
@@ -41,6 +45,8 @@ from pyspark.sql import functions as F
 from catbayes.functions.columns import first_missing_rank, ordered_product, ordered_sum
 from catbayes.sources.storage import run_folder, written
 
+VECTORS_AT_ONCE = 100_000
+
 
 def ranked_classes(priors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., label, prior, class_rank``: classes ordered by prior
@@ -50,13 +56,20 @@ def ranked_classes(priors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return priors.select(*by, "label", "prior").withColumn("class_rank", F.row_number().over(w))
 
 
-def numbered(vectors: DataFrame, by: Sequence[str], vec: str) -> DataFrame:
-    """``by..., vec, _vector, _width``: the vectors written with a number each
-    and the number of their values."""
-    rows = vectors.select(*by, vec, F.monotonically_increasing_id().alias("_vector"), _width(vec).alias("_width"))
-    # Dealt out again for equal shares: scored straight from the written files,
-    # cross-validation took half as long again.
-    return written(rows, run_folder(vectors.sparkSession, "vectors")).repartition("_vector")
+def numbered(vectors: DataFrame, by: Sequence[str], vec: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``by..., vec, keep..., _vector``: the vectors written with a number each."""
+    spark = vectors.sparkSession
+    rows = vectors.select(*by, vec, *keep, F.monotonically_increasing_id().alias("_vector"))
+    stored = written(rows, run_folder(spark, "vectors"))
+    # Dealt out for equal shares whose cells a task can sort in memory.
+    parts = max(spark.sparkContext.defaultParallelism, -(-stored.count() // VECTORS_AT_ONCE))
+    return stored.repartition(parts, "_vector")
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    """A table derived from the model, written so that Spark knows its size
+    and broadcasts it if it is small."""
+    return written(table, run_folder(table.sparkSession, "scoring"))
 
 
 def _start(prior: Column, log_space: bool) -> Column:
@@ -67,32 +80,26 @@ def _width(vec: str) -> Column:
     return F.size(F.filter(F.col(vec), lambda v: v.isNotNull()))
 
 
-def class_hit_scores(vectors: DataFrame, priors: DataFrame, likelihoods: DataFrame,
+def class_hit_scores(vectors: DataFrame, classes: DataFrame, likelihoods: DataFrame,
                      by: Sequence[str] = (), vec: str = "features", log_space: bool = False,
-                     unseen: str = "skip", classes: DataFrame | None = None) -> DataFrame:
-    """Scores of the classes that each of the :func:`numbered` vectors matches
-    at least once: ``by..., _vector, label, prior, class_rank, hits, score``."""
+                     unseen: str = "skip") -> DataFrame:
+    """Scores of the :func:`ranked_classes` that each of the :func:`numbered`
+    vectors matches at least once: ``_vector, label, class_rank, score``."""
     by = list(by)
-    keys = [*by, "_vector"]
-    classes = ranked_classes(priors, by) if classes is None else classes
     term = F.ln("p") if log_space else F.col("p")
-    lik = likelihoods.select(*by, "pos", "value", "label", term.alias("t"))
-    cells = (vectors.select(*keys, "_width", F.posexplode(vec).alias("pos", "value"))
+    lik = _stored(likelihoods.select(*by, "pos", "value", "label", term.alias("t")).join(classes, [*by, "label"]))
+    cells = (vectors.select(*by, "_vector", _width(vec).alias("_width"), F.posexplode(vec).alias("pos", "value"))
              .where(F.col("value").isNotNull()))
-    hits = (cells.join(lik, [*by, "pos", "value"])
-            .join(classes, [*by, "label"])
-            .repartition(*keys))
-    per_class = hits.groupBy(*keys, "label", "prior", "class_rank").agg(
-        F.collect_list(F.struct("pos", F.col("t").alias("p"))).alias("terms"),
-        F.count(F.lit(1)).alias("hits"), F.first("_width").alias("_width"))
+    per_class = cells.join(lik, [*by, "pos", "value"]).groupBy("_vector", "label", "prior", "class_rank").agg(
+        F.collect_list(F.struct("pos", F.col("t").alias("p"))).alias("terms"), F.first("_width").alias("_width"))
     fold = ordered_sum if log_space else ordered_product
     score = fold("terms", _start(F.col("prior"), log_space))
     if unseen == "zero":
-        score = F.when(F.col("hits") == F.col("_width"), score).otherwise(
+        score = F.when(F.size("terms") == F.col("_width"), score).otherwise(
             F.lit(float("-inf")) if log_space else F.lit(0.0))
     elif unseen != "skip":
         raise ValueError(f"unknown unseen rule {unseen!r}")
-    return per_class.select(*keys, "label", "prior", "class_rank", "hits", score.alias("score"))
+    return per_class.select("_vector", "label", "class_rank", score.alias("score"))
 
 
 def best_class(vectors: DataFrame, priors: DataFrame, likelihoods: DataFrame,
@@ -103,21 +110,20 @@ def best_class(vectors: DataFrame, priors: DataFrame, likelihoods: DataFrame,
     In product space a class needs a score above 0 to be predicted; in log
     space (sums of logarithms, no underflow) any finite score counts."""
     by = list(by)
-    keys = [*by, "_vector"]
     vectors = numbered(vectors, by, vec)
-    classes = ranked_classes(priors, by)
-    per_class = class_hit_scores(vectors, priors, likelihoods, by, vec, log_space, unseen, classes)
+    classes = _stored(ranked_classes(priors, by))
+    per_class = class_hit_scores(vectors, classes, likelihoods, by, vec, log_space, unseen)
     valid = F.col("score") > (F.lit(float("-inf")) if log_space else F.lit(0.0))
-    per_vec = per_class.groupBy(*keys).agg(
+    per_vec = per_class.groupBy("_vector").agg(
         F.min(F.when(valid, F.struct((-F.col("score")).alias("neg"), F.col("label")))).alias("best"),
         F.collect_list("class_rank").alias("ranks"))
     fb_rank = first_missing_rank(F.coalesce(F.col("ranks"), F.array().cast("array<int>")))
     if unseen == "zero":
         # An unmatched class is ruled out unless the vector has no value at all.
-        fb_rank = F.when(F.col("_width") == 0, fb_rank)
+        fb_rank = F.when(_width(vec) == 0, fb_rank)
     fallback = classes.select(*by, F.col("class_rank").alias("fb_rank"),
                               F.col("label").alias("fb_label"), F.col("prior").alias("fb_prior"))
-    scored = (vectors.join(per_vec, keys, "left")
+    scored = (vectors.join(per_vec, "_vector", "left")
               .withColumn("fb_rank", fb_rank)
               .join(fallback, [*by, "fb_rank"], "left"))
     fb_score = _start(F.col("fb_prior"), log_space)
@@ -132,107 +138,107 @@ def best_class(vectors: DataFrame, priors: DataFrame, likelihoods: DataFrame,
                          F.when(pick_hit, hs).otherwise(fs).alias("score"))
 
 
-def class_count_per_model(priors: DataFrame, by: Sequence[str] = ()) -> DataFrame | int:
-    if by:
-        return priors.groupBy(*by).agg(F.count(F.lit(1)).alias("_k"))
-    return priors.count()
-
+def with_classes(vectors: DataFrame, classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``vectors`` with ``classes``, an array of all classes of their model."""
+    columns = [c for c in classes.columns if c not in by]
+    of_model = F.sort_array(F.collect_list(F.struct("class_rank", *(c for c in columns if c != "class_rank"))))
+    if not by:
+        return vectors.crossJoin(classes.agg(of_model.alias("classes")))
+    return vectors.join(classes.groupBy(*by).agg(of_model.alias("classes")), list(by))
 
-def every_class(vectors: DataFrame, priors: DataFrame, by: Sequence[str] = (),
-                vec: str = "features", classes: DataFrame | None = None) -> DataFrame:
-    """Each vector paired with each class of its model, for outputs that are
-    by definition one row per (vector, class): ``by..., features, label,
-    prior, class_rank``.
 
-    The pairing goes through the class rank: a vector lists the ranks
-    1..K of its model and equi-joins the (small) ranked class table."""
+def class_score_arrays(vectors: DataFrame, priors: DataFrame, likelihoods: DataFrame,
+                       by: Sequence[str] = (), vec: str = "features", log_space: bool = False) -> DataFrame:
+    """``by..., features, scores``: for each distinct vector an array of
+    ``label, score`` for every class of the model, unmatched classes scoring
+    their prior alone."""
     by = list(by)
-    classes = ranked_classes(priors, by) if classes is None else classes
-    k = class_count_per_model(priors, by)
-    if isinstance(k, int):
-        ranked = vectors.select(*by, vec, F.explode(F.sequence(F.lit(1), F.lit(max(k, 1)))).alias("class_rank"))
-    else:
-        ranked = (vectors.select(*by, vec).join(k, list(by))
-                  .select(*by, vec, F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("class_rank")))
-    return ranked.join(classes, [*by, "class_rank"])
+    vectors = numbered(vectors, by, vec)
+    classes = _stored(ranked_classes(priors, by))
+    hits = (class_hit_scores(vectors, classes, likelihoods, by, vec, log_space).groupBy("_vector")
+            .agg(F.map_from_entries(F.collect_list(F.struct("class_rank", "score"))).alias("_hits")))
+    scores = F.transform("classes", lambda c: F.struct(c["label"].alias("label"), F.coalesce(
+        F.try_element_at("_hits", c["class_rank"]), _start(c["prior"], log_space)).alias("score")))
+    return with_classes(vectors.join(hits, "_vector", "left"), classes, by).select(*by, vec, scores.alias("scores"))
 
 
 def all_class_scores(vectors: DataFrame, priors: DataFrame, likelihoods: DataFrame,
                      by: Sequence[str] = (), vec: str = "features",
                      log_space: bool = False) -> DataFrame:
-    """``by..., features, label, score`` for every class of the model,
-    unmatched classes scoring their prior alone."""
-    by = list(by)
-    keys = [*by, "_vector"]
-    vectors = numbered(vectors, by, vec)
-    classes = ranked_classes(priors, by)
-    hit = class_hit_scores(vectors, priors, likelihoods, by, vec, log_space, "skip", classes) \
-        .select(*keys, "label", F.col("score").alias("_hit"))
-    pairs = every_class(vectors, priors, by, "_vector", classes)
-    return (pairs.join(hit, [*keys, "label"], "left").join(vectors.select("_vector", vec), "_vector")
-            .select(*by, vec, "label",
-                    F.coalesce("_hit", _start(F.col("prior"), log_space)).alias("score")))
+    """:func:`class_score_arrays` with a row for each class:
+    ``by..., features, label, score``."""
+    return class_score_arrays(vectors, priors, likelihoods, by, vec, log_space).select(*by, vec, F.inline("scores"))
 
 
-def smoothed_class_scores(vectors: DataFrame, model, alphas: Sequence[float] = (1.0,),
+def smoothed_score_arrays(vectors: DataFrame, model, alphas: Sequence[float] = (1.0,),
                           vec: str = "features") -> DataFrame:
-    """Additively smoothed log scores of every class:
-    ``by..., alpha, features, label, s``.
+    """The :func:`numbered` vectors with ``smoothed``, an array of ``alpha,
+    scores`` where ``scores`` holds ``label, s`` for every class.
 
     Every position of the vector contributes
     ``(n(j,v,c) + a) / (n(c) + a * (V(j) + 1))`` with ``n(j,v,c) = 0`` when
     unseen, V(j) being the number of distinct training values at position j
     (0 for positions that no training row reaches).  Priors are not smoothed.
-    Logarithms are summed in position order from the log prior; the largest
-    sum wins, ties to the smallest label.  Several smoothing strengths ``a``
-    are evaluated in the same pass.
-
-    Here every class contributes at every position, so each vector is paired
-    with each class of its model; the matches are carried as a small
-    position -> count map per (vector, class)."""
+    Logarithms are summed in position order from the log prior.  Several
+    smoothing strengths ``a`` are evaluated in the same pass."""
     by = list(model.by)
-    keys = [*by, "_vector"]
-    vectors = numbered(vectors, by, vec)
-    counts = model.features.where(F.col("n") > 0)
     pri = model.priors().select(*by, "label", "prior", F.col("n").alias("n_c"))
-    classes = ranked_classes(pri, by).join(pri.select(*by, "label", "n_c"), [*by, "label"])
-    distinct_values = counts.groupBy(*by, "pos").agg(F.count_distinct("value").alias("V"))
-    vcells = (vectors.select(*keys, F.posexplode(vec).alias("pos", "value"))
-              .where(F.col("value").isNotNull()))
-    pos_v = (vcells.join(distinct_values, [*by, "pos"], "left")
-             .groupBy(*keys)
-             .agg(F.collect_list(F.struct("pos", F.coalesce("V", F.lit(0)).alias("V"))).alias("posv")))
-    hits = (vcells.join(counts, [*by, "pos", "value"])
-            .groupBy(*keys, "label")
-            .agg(F.map_from_entries(F.collect_list(F.struct("pos", "n"))).alias("hitmap")))
-    pairs = (every_class(vectors, pri, by, "_vector", classes)
-             .join(pos_v, keys, "left")
-             .join(hits, [*keys, "label"], "left")
-             .join(vectors.select("_vector", vec), "_vector"))
-
-    def log_score(a: Column) -> Column:
-        return F.aggregate(
-            F.array_sort(F.coalesce("posv", F.array().cast("array<struct<pos:int,V:bigint>>"))),
-            F.ln("prior"),
-            lambda acc, c: acc + F.ln(
-                (F.coalesce(F.try_element_at("hitmap", c["pos"]), F.lit(0)) + a)
-                / (F.col("n_c") + a * (c["V"] + 1))))
-
-    alpha_list = F.array(*[F.lit(float(a)) for a in alphas])
-    return pairs.select(
-        *by, "label", vec,
-        F.inline(F.transform(alpha_list, lambda a: F.struct(a.alias("alpha"), log_score(a).alias("s")))))
+    classes = _stored(ranked_classes(pri, by).join(pri.select(*by, "label", "n_c"), [*by, "label"]))
+    # Each value with the classes that have it, as two arrays: ranks and counts.
+    in_class = F.sort_array(F.collect_list(F.struct("class_rank", "n")))
+    values = _stored(model.features.where(F.col("n") > 0).join(classes, [*by, "label"])
+                     .groupBy(*by, "pos", "value").agg(in_class.alias("c"))
+                     .select(*by, "pos", "value", F.col("c.class_rank").alias("ranks"), F.col("c.n").alias("n")))
+    distinct_values = values.groupBy(*by, "pos").agg(F.count(F.lit(1)).alias("V"))
+    cells = (vectors.select(*by, "_vector", F.posexplode(vec).alias("pos", "value"))
+             .where(F.col("value").isNotNull())
+             .join(values, [*by, "pos", "value"], "left").join(distinct_values, [*by, "pos"], "left")
+             .groupBy("_vector")
+             .agg(F.sort_array(F.collect_list(F.struct("pos", F.coalesce("V", F.lit(0)).alias("V"), "ranks", "n")))
+                  .alias("_cells")))
+
+    def log_score(c: Column, a: Column) -> Column:
+        def add(total: Column, cell: Column) -> Column:
+            n = F.get(cell["n"], (F.array_position(cell["ranks"], c["class_rank"]) - 1).cast("int"))
+            return total + F.ln((F.coalesce(n, F.lit(0)) + a) / (c["n_c"] + a * (cell["V"] + 1)))
+
+        return F.coalesce(F.aggregate("_cells", F.ln(c["prior"]), add), F.ln(c["prior"]))  # null: no values
+
+    smoothed = F.transform(F.array(*[F.lit(float(a)) for a in alphas]), lambda a: F.struct(
+        a.alias("alpha"), F.transform("classes", lambda c: F.struct(
+            c["label"].alias("label"), log_score(c, a).alias("s"))).alias("scores")))
+    return (with_classes(vectors.join(cells, "_vector", "left"), classes, by)
+            .select(*vectors.columns, smoothed.alias("smoothed")))
 
 
-def smoothed_best_class(vectors: DataFrame, model, alphas: Sequence[float] = (1.0,),
-                        vec: str = "features") -> DataFrame:
-    """The best class under :func:`smoothed_class_scores`, ties to the
-    smallest label: ``by..., alpha, features, prediction, log_score``."""
+def smoothed_class_scores(vectors: DataFrame, model, alphas: Sequence[float] = (1.0,),
+                          vec: str = "features") -> DataFrame:
+    """:func:`smoothed_score_arrays` with a row for each strength and class:
+    ``by..., alpha, label, features, s``."""
     by = list(model.by)
-    per_alpha = smoothed_class_scores(vectors, model, alphas, vec)
-    best = per_alpha.groupBy(*by, "alpha", vec).agg(
-        F.min(F.struct((-F.col("s")).alias("neg"), F.col("label"))).alias("best"))
-    return best.select(*by, "alpha", vec, F.col("best.label").alias("prediction"),
-                       (-F.col("best.neg")).alias("log_score"))
+    per_alpha = smoothed_score_arrays(numbered(vectors, by, vec), model, alphas, vec).select(*by, vec, F.inline("smoothed"))
+    return per_alpha.select(*by, "alpha", vec, F.inline("scores")).select(*by, "alpha", "label", vec, "s")
+
 
+def smoothed_predictions(vectors: DataFrame, model, alphas: Sequence[float] = (1.0,),
+                         vec: str = "features") -> DataFrame:
+    """``by..., features, predictions``: for each vector an array of ``alpha,
+    prediction, log_score``.  The largest score wins, ties go to the smallest
+    label."""
+    by = list(model.by)
 
+    def best(of_alpha: Column) -> Column:
+        first = F.array_min(F.transform(of_alpha["scores"], lambda c: F.struct((-c["s"]).alias("neg"), c["label"].alias("label"))))
+        return F.struct(of_alpha["alpha"].alias("alpha"), first["label"].alias("prediction"),
+                        (-first["neg"]).alias("log_score"))
+
+    return smoothed_score_arrays(numbered(vectors, by, vec), model, alphas, vec).select(
+        *by, vec, F.transform("smoothed", best).alias("predictions"))
+
+
+def smoothed_best_class(vectors: DataFrame, model, alphas: Sequence[float] = (1.0,),
+                        vec: str = "features") -> DataFrame:
+    """:func:`smoothed_predictions` with a row for each strength:
+    ``by..., alpha, features, prediction, log_score``."""
+    return (smoothed_predictions(vectors, model, alphas, vec).select(*model.by, vec, F.inline("predictions"))
+            .select(*model.by, "alpha", vec, "prediction", "log_score").where("prediction IS NOT NULL"))

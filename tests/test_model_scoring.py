@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from catbayes.operators import counting
 from catbayes.operators.evaluation import label_agreement, mark_correct, verdict_counts
 from catbayes.operators.model import CountModel
-from catbayes.operators.scoring import all_class_scores, best_class, smoothed_best_class
+from catbayes.operators.scoring import (
+    all_class_scores,
+    best_class,
+    class_score_arrays,
+    smoothed_best_class,
+    smoothed_predictions,
+)
 from catbayes.plans.common import classify
 from catbayes.plans.training import pooled_model
 
@@ -130,3 +136,13 @@ def test_scoring_plan_stays_in_the_jvm(spark):
     plan = best_class(counting.distinct_vectors(_df(spark, TEST)), pri, lik)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("scored", [
+    lambda vectors, model: best_class(vectors, *model.scoring_tables()),
+    lambda vectors, model: class_score_arrays(vectors, *model.scoring_tables()),
+    lambda vectors, model: smoothed_predictions(vectors, model, [0.5, 1.0])])
+def test_a_small_model_leaves_nothing_to_shuffle_but_vectors(spark, scored):
+    vectors = spark.range(20_000).select(F.array(F.lit("basic"), F.md5(F.col("id").cast("string"))).alias("features"))
+    plan = scored(vectors, CountModel.fit(_df(spark, TRAIN)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_vector") == plan.count("REPARTITION_BY_NUM") == 2
