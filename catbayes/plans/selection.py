@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from catbayes.operators import counting
 from catbayes.operators.evaluation import accuracy, attach_predictions, mark_correct
 from catbayes.operators.model import CountModel
-from catbayes.operators.scoring import best_class, smoothed_best_class
+from catbayes.operators.scoring import best_class, smoothed_predictions
 from catbayes.plans.common import classify_counted, labelled
 from catbayes.sources.storage import run_folder, written
 
@@ -63,11 +63,12 @@ def tune_smoothing_alpha(spark: SparkSession, tables_dir: str, alphas: Sequence[
     """Cross-validated accuracy of additive smoothing for each strength;
     ``chosen`` marks the best, ties to the smaller strength.  All folds and
     strengths are scored in one pass."""
-    lines = folded_lines(spark, tables_dir)
-    models = leave_fold_out(CountModel.fit(lines, ["fold"]), FOLDS)
-    preds = smoothed_best_class(counting.distinct_vectors(lines, ["fold"]), models, alphas)
-    rows = lines.join(preds.select("fold", "alpha", "features", "prediction"), ["fold", "features"])
-    per_alpha = accuracy(mark_correct(rows), ["alpha"])
+    vectors = written(counting.counted_vectors(folded_lines(spark, tables_dir), ["fold"]),
+                      f"{run_folder(spark, 'smoothing')}/vectors")
+    models = leave_fold_out(CountModel.fit(vectors, ["fold"], weight="n"), FOLDS)
+    found = smoothed_predictions(counting.distinct_vectors(vectors, ["fold"]), models, alphas)
+    rows = vectors.join(found, ["fold", "features"]).select("label", "n", F.inline("predictions"))
+    per_alpha = accuracy(mark_correct(rows), ["alpha"], weight="n")
     best = Window.orderBy(F.desc("accuracy"), F.asc("alpha"))
     return per_alpha.select("alpha", "n", "correct", "accuracy",
                             (F.row_number().over(best) == 1).alias("chosen"))
