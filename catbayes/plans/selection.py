@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catbayes.operators import counting
-from catbayes.operators.evaluation import accuracy, attach_predictions, mark_correct
+from catbayes.operators.evaluation import accuracy, mark_correct
 from catbayes.operators.model import CountModel
-from catbayes.operators.scoring import best_class, smoothed_predictions
+from catbayes.operators.scoring import smoothed_predictions
 from catbayes.plans.common import classify_counted, labelled
 from catbayes.sources.storage import run_folder, written
 
@@ -87,12 +87,14 @@ def greedy_attribute_selection(spark: SparkSession, tables_dir: str) -> DataFram
     Each step evaluates every remaining position at once: the candidate is a
     model key, the training counts of the chosen positions plus the
     candidate form its model, and the holdout vectors are masked to the same
-    positions.  The loop runs one Spark job per step and stops when no
+    positions.  Equal masked vectors are scored once, and while few positions
+    are chosen there are few different ones.  The loop runs one Spark job per step and stops when no
     candidate raises accuracy strictly."""
     lines = labelled(spark, tables_dir, "train_lines", ("line_id",))
     held = F.col("line_id") % 5 == 0
     train, test = lines.where(~held), lines.where(held)
     counts = CountModel.fit(train)
+    held_out = written(counting.counted_vectors(test), f"{run_folder(spark, 'attribute-selection')}/vectors")
     classes = counts.classes
     features = counts.features
     positions = sorted(r[0] for r in features.select("pos").distinct().collect())
@@ -105,10 +107,10 @@ def greedy_attribute_selection(spark: SparkSession, tables_dir: str) -> DataFram
         feats = (features.select(cand, "pos", "value", "label", "n")
                  .where(F.array_contains(keep, F.col("pos"))))
         model = CountModel(cls, feats, ("cand",))
-        rows = test.select("features", "label", cand).withColumn("features", _masked("features", keep))
-        pri, lik = model.scoring_tables()
-        preds = best_class(counting.distinct_vectors(rows, ["cand"]), pri, lik, ["cand"])
-        acc = accuracy(mark_correct(attach_predictions(rows, preds, ["cand"])), ["cand"])
+        masked = held_out.select("label", "n", "features", cand).withColumn("features", _masked("features", keep))
+        vectors = written(masked.groupBy("cand", "features", "label").agg(F.sum("n").alias("n")),
+                          f"{run_folder(spark, 'attribute-selection')}/masked")
+        acc = accuracy(classify_counted(vectors, model), ["cand"], weight="n")
         return sorted(((r["cand"], r["accuracy"]) for r in acc.collect()), key=lambda t: (-t[1], t[0]))
 
     # With nothing chosen every vector is fully masked: priors alone decide.
