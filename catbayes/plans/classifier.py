@@ -15,15 +15,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catbayes.operators import counting
 from catbayes.operators.model import CountModel
-from catbayes.operators.scoring import smoothed_class_scores
+from catbayes.operators.scoring import numbered, smoothed_score_arrays
 from catbayes.plans.common import labelled
 from catbayes.plans.respondents import answer_vector, snapshot
-from catbayes.sources.storage import run_folder
+from catbayes.sources.storage import run_folder, written
 
 BANDS = ("low", "mid", "high")
 WIDTH = 12
@@ -81,11 +80,12 @@ def income_band_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame
     return band_probabilities(model, test)
 
 
-def _softmax(scores: DataFrame, keys: list[str]) -> DataFrame:
-    """``posterior`` from log scores ``s``, stabilised by the per-key maximum."""
-    w = Window.partitionBy(*keys)
-    z = F.exp(F.col("s") - F.max("s").over(w))
-    return scores.withColumn("_z", z).withColumn("posterior", F.col("_z") / F.sum("_z").over(w)).drop("_z")
+def _posteriors(scores: Column) -> Column:
+    """``label, posterior`` for an array of log scores ``label, s``, stabilised
+    by the largest."""
+    top = F.array_max(F.transform(scores, lambda c: c["s"]))
+    total = F.aggregate(scores, F.lit(0.0), lambda acc, c: acc + F.exp(c["s"] - top))
+    return F.transform(scores, lambda c: F.struct(c["label"].alias("label"), (F.exp(c["s"] - top) / total).alias("posterior")))
 
 
 def semi_supervised_em(spark: SparkSession, tables_dir: str, alpha: float = 1.0, max_rounds: int = 100,
@@ -109,17 +109,20 @@ def semi_supervised_em(spark: SparkSession, tables_dir: str, alpha: float = 1.0,
     known_classes = base.classes.select("label", F.col("n").cast("double").alias("n"))
     known_features = base.features.select("pos", "value", "label", F.col("n").cast("double").alias("n"))
     model = CountModel(known_classes, known_features)
-    vectors = counting.distinct_vectors(unknown).cache()
-    vec_weight = unknown.groupBy("features").agg(F.count(F.lit(1)).cast("double").alias("m"))
+    vectors = numbered(unknown.groupBy("features").agg(F.count(F.lit(1)).cast("double").alias("m")), (), "features", ["m"])
     previous = None
     for rnd in range(max_rounds):
-        scores = smoothed_class_scores(vectors, model, [alpha])
-        post = _softmax(scores, ["features"]).join(vec_weight, "features") \
-            .select("features", "label", (F.col("posterior") * F.col("m")).alias("w"))
-        soft_classes = post.groupBy("label").agg(F.sum("w").alias("n"))
-        soft_features = (post.select("label", "w", F.posexplode("features").alias("pos", "value"))
-                         .where(F.col("value").isNotNull())
-                         .groupBy("pos", "value", "label").agg(F.sum("w").alias("n")))
+        scores = smoothed_score_arrays(vectors, model, [alpha])
+        # The sums of both tables in one pass: position -1 stands for the class itself.
+        itself = F.array(F.struct(F.lit(-1).alias("pos"), F.lit(None).cast("string").alias("value")))
+        answers = F.transform("features", lambda v, i: F.struct(i.alias("pos"), v.alias("value")))
+        soft = written(
+            scores.select("m", F.concat(itself, answers).alias("cells"), F.inline(_posteriors(F.get("smoothed", 0)["scores"])))
+            .select("label", (F.col("posterior") * F.col("m")).alias("w"), F.inline("cells"))
+            .where("pos < 0 OR value IS NOT NULL").groupBy("pos", "value", "label").agg(F.sum("w").alias("n")),
+            f"{out}/round{rnd}/soft")
+        soft_classes = soft.where("pos < 0").select("label", "n")
+        soft_features = soft.where("pos >= 0")
         classes = known_classes.unionByName(soft_classes).groupBy("label").agg(F.sum("n").alias("n"))
         features = known_features.unionByName(soft_features).groupBy("pos", "value", "label") \
             .agg(F.sum("n").alias("n"))
@@ -134,5 +137,4 @@ def semi_supervised_em(spark: SparkSession, tables_dir: str, alpha: float = 1.0,
         previous = priors
     else:
         raise RuntimeError(f"priors still moved by more than {tolerance} after {max_rounds} rounds")
-    vectors.unpersist()
     return model.table()
