@@ -18,7 +18,7 @@ from catbayes.operators.evaluation import (
     verdict_counts,
 )
 from catbayes.operators.model import CountModel
-from catbayes.operators.scoring import all_class_scores, best_class, smoothed_best_class
+from catbayes.operators.scoring import all_class_scores, best_class, class_score_arrays, smoothed_best_class
 from catbayes.plans.common import classify_counted, holdout_verdicts, labelled, verdict_text
 from catbayes.plans.training import pooled_model
 from catbayes.sources.lines import read_table
@@ -134,15 +134,17 @@ def evaluate_laplace_smoothed(spark: SparkSession, tables_dir: str, alpha: float
 def suspicious_training_labels(spark: SparkSession, tables_dir: str, threshold: float = 0.05) -> DataFrame:
     """Training lines whose own label gets a posterior below ``threshold``
     under the model trained on all lines -- candidates for label errors."""
-    train = labelled(spark, tables_dir, "train_lines", ("line_id",))
-    model = CountModel.fit(train)
-    pri, lik = model.scoring_tables()
-    vectors = counting.distinct_vectors(train)
-    scores = normalise_scores(all_class_scores(vectors, pri, lik), ["features"])
-    preds = best_class(vectors, pri, lik).select("features", "prediction")
-    own = train.join(scores.select("features", "label", "posterior"), ["features", "label"], "left")
-    flagged = own.where(F.col("posterior") < threshold)
-    return flagged.join(preds, "features", "left").select("line_id", "label", "prediction", "posterior")
+    train = written(labelled(spark, tables_dir, "train_lines", ("line_id",)),
+                    f"{run_folder(spark, 'suspicious_training_labels')}/lines")
+    pri, lik = CountModel.fit(train).scoring_tables()
+    scores = class_score_arrays(counting.distinct_vectors(train), pri, lik)
+    total = F.aggregate("scores", F.lit(0.0), lambda acc, c: acc + c["score"])
+    positive = F.filter("scores", lambda c: c["score"] > 0)
+    best = F.array_min(F.transform(positive, lambda c: F.struct((-c["score"]).alias("neg"), c["label"].alias("label"))))
+    unlikely = (scores.select("features", best["label"].alias("prediction"), total.alias("total"), F.inline("scores"))
+                .withColumn("posterior", F.when(F.col("total") > 0, F.col("score") / F.col("total")))
+                .where(F.col("posterior") < threshold))
+    return train.join(unlikely, ["features", "label"]).select("line_id", "label", "prediction", "posterior")
 
 
 def score_pooled_model(spark: SparkSession, tables_dir: str) -> DataFrame:
