@@ -46,6 +46,8 @@ from catbayes.functions.columns import first_missing_rank, ordered_product, orde
 from catbayes.sources.storage import run_folder, written
 
 VECTORS_AT_ONCE = 100_000
+#: Positions of a model that get a column each while vectors are scored.
+COLUMNS = 50
 
 
 def ranked_classes(priors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -80,6 +82,14 @@ def _width(vec: str) -> Column:
     return F.size(F.filter(F.col(vec), lambda v: v.isNotNull()))
 
 
+def one_term_each(likelihoods: DataFrame, by: Sequence[str]) -> list[int] | None:
+    """The positions of a model in order; None if there are more than
+    ``COLUMNS`` or a class has several likelihoods for the same value."""
+    found = likelihoods.select("pos").distinct().limit(COLUMNS + 1).collect()
+    repeated = likelihoods.groupBy(*by, "pos", "value", "label").count().where("count > 1")
+    return None if len(found) > COLUMNS or not repeated.isEmpty() else sorted(r.pos for r in found)
+
+
 def class_hit_scores(vectors: DataFrame, classes: DataFrame, likelihoods: DataFrame,
                      by: Sequence[str] = (), vec: str = "features", log_space: bool = False,
                      unseen: str = "skip") -> DataFrame:
@@ -90,12 +100,20 @@ def class_hit_scores(vectors: DataFrame, classes: DataFrame, likelihoods: DataFr
     lik = _stored(likelihoods.select(*by, "pos", "value", "label", term.alias("t")).join(classes, [*by, "label"]))
     cells = (vectors.select(*by, "_vector", _width(vec).alias("_width"), F.posexplode(vec).alias("pos", "value"))
              .where(F.col("value").isNotNull()))
-    per_class = cells.join(lik, [*by, "pos", "value"]).groupBy("_vector", "label", "prior", "class_rank").agg(
-        F.collect_list(F.struct("pos", F.col("t").alias("p"))).alias("terms"), F.first("_width").alias("_width"))
-    fold = ordered_sum if log_space else ordered_product
-    score = fold("terms", _start(F.col("prior"), log_space))
+    matches = cells.join(lik, [*by, "pos", "value"]).groupBy("_vector", "label", "prior", "class_rank")
+    count = F.count(F.lit(1)).alias("_n"), F.first("_width").alias("_width")
+    start = _start(F.col("prior"), log_space)
+    positions = one_term_each(lik, by)
+    if positions is None:
+        per_class = matches.agg(*count, F.collect_list(F.struct("pos", F.col("t").alias("p"))).alias("terms"))
+        score = (ordered_sum if log_space else ordered_product)("terms", start)
+    else:  # a column for each position is much faster than a list to sort
+        per_class = matches.agg(*count, *(F.max(F.when(F.col("pos") == j, F.col("t"))).alias(f"_t{j}") for j in positions))
+        score = start
+        for j in positions:
+            score = score + F.coalesce(f"_t{j}", F.lit(0.0)) if log_space else score * F.coalesce(f"_t{j}", F.lit(1.0))
     if unseen == "zero":
-        score = F.when(F.size("terms") == F.col("_width"), score).otherwise(
+        score = F.when(F.col("_n") == F.col("_width"), score).otherwise(
             F.lit(float("-inf")) if log_space else F.lit(0.0))
     elif unseen != "skip":
         raise ValueError(f"unknown unseen rule {unseen!r}")

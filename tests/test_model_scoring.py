@@ -3,7 +3,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from catbayes.operators import counting
+from catbayes.operators import counting, scoring
 from catbayes.operators.evaluation import label_agreement, mark_correct, verdict_counts
 from catbayes.operators.model import CountModel
 from catbayes.operators.scoring import (
@@ -146,3 +146,19 @@ def test_a_small_model_leaves_nothing_to_shuffle_but_vectors(spark, scored):
     vectors = spark.range(20_000).select(F.array(F.lit("basic"), F.md5(F.col("id").cast("string"))).alias("features"))
     plan = scored(vectors, CountModel.fit(_df(spark, TRAIN)))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(_vector") == plan.count("REPARTITION_BY_NUM") == 2
+
+
+@pytest.mark.parametrize("rule", [{}, {"unseen": "zero"}, {"log_space": True}])
+def test_positions_get_columns_unless_there_are_too_many(spark, monkeypatch, rule):
+    vectors, tables = counting.distinct_vectors(_df(spark, TEST)), CountModel.fit(_df(spark, TRAIN)).scoring_tables()
+
+    def scored():
+        found = best_class(vectors, *tables, **rule)
+        lists = found._jdf.queryExecution().optimizedPlan().toString().count("collect_list(struct(pos")
+        return lists, sorted(map(str, found.collect()))
+
+    with_columns = scored()
+    monkeypatch.setattr(scoring, "COLUMNS", 1)
+    with_lists = scored()
+    assert (with_columns[0], with_lists[0]) == (0, 1)
+    assert with_columns[1] == with_lists[1]
