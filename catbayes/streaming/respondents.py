@@ -49,7 +49,9 @@ def stream_respondent_model(spark: SparkSession, landing_dir: str, store_dir: st
         arrived = highest_revisions(rows.select("respondent_id", "revision", "features", "label"))
         known = answers.current().join(arrived.select("respondent_id"), "respondent_id", "semi").select(
             "respondent_id", F.struct("revision", "features", "label").alias("old"))
-        changed = arrived.join(known, "respondent_id", "left").where("old IS NULL OR revision > old.revision")
+        # Written first: it is read for the new counts, the old ones and the answers.
+        changed = written(arrived.join(known, "respondent_id", "left").where("old IS NULL OR revision > old.revision"),
+                          f"{store_dir}/changed/{name}", mode="overwrite")
         # The answers are stored last: until then a repeated batch finds the
         # same old ones, and the counts take each batch once.
         added = counting.count_rows(changed.where("label IS NOT NULL"))

@@ -51,6 +51,20 @@ def test_model_follows_the_highest_revisions(spark, out_dir, order):
     assert counts_of(model) == want
 
 
+def test_deliveries_meet_stored_answers_once(spark, out_dir, monkeypatch):
+    """What a batch changes is joined once, not again for every table it goes to."""
+    add, plans = BatchTable.add, []
+
+    def noted(self, batch, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        add(self, batch, rows)
+
+    monkeypatch.setattr(BatchTable, "add", noted)
+    land(spark, f"{out_dir}/landing", DELIVERIES)
+    stream_respondent_model(spark, f"{out_dir}/landing", f"{out_dir}/store", f"{out_dir}/checkpoint", 1)
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def test_model_after_a_batch_broke_off(spark, out_dir, monkeypatch):
     args = f"{out_dir}/landing", f"{out_dir}/store", f"{out_dir}/checkpoint", 1
     land(spark, args[0], DELIVERIES[:1])
