@@ -1,10 +1,9 @@
 """A language model of texts: hierarchical Pitman-Yor restaurants of words.
 
 Every word is a customer of the restaurant of its context, the word before it.
-The most frequent words have restaurants of their own.  Their parents, which
-also serve the contexts of all rarer words, are the restaurants of the last
-byte of the word before: words that end alike often play the same part, and
-full stops or letters of a language show there too.  These share one parent,
+The parents of these are the restaurants of the last byte of the word before:
+words that end alike often play the same part, and full stops or letters of a
+language show there too.  These share one parent,
 which serves all words, and above it all known words and one unknown one are
 equally likely.  Customers who share a table eat the same word, and every table
 is a customer of the parent restaurant.
@@ -15,12 +14,17 @@ closed form for any number of customers, so that a word costs the same however
 often it occurs.  A text's score adds up the logarithms of the words'
 probabilities, each averaged over several samples.
 
-All that restaurants share is how many customers and tables each has in total:
-two numbers for at most ``RESTAURANTS`` of them.  So words are spread over the
-tasks, tasks seat the customers of their words, and the totals are added up
-between rounds.  What a word has been counted in, and where texts hold it, is
-shuffled by word.  The most frequent words, which would burden single tasks,
-are scored from a table of fixed size instead.
+All that restaurants share is how many customers and tables each has in total.
+For the last bytes and the most frequent contexts these are two numbers for at
+most ``RESTAURANTS`` of them.  So words are spread over the tasks, tasks seat the
+customers of their words, and the totals are added up between rounds.  What a
+word has been counted in, and where texts hold it, is shuffled by word.  The most
+frequent words, which would burden single tasks, are scored from a table of fixed
+size instead.
+
+There are as many rarer contexts as words, so their restaurants are seated last:
+what follows such a context is shuffled to it, together with its probability in
+the parent restaurant.  All customers of these contexts count in the parent too.
 
 Words are known by 53 bits of their hash.  A null or empty text consists of its
 end alone; texts without an id are learned from.  Every row is a text of its
@@ -42,7 +46,7 @@ from pyspark.sql import functions as F
 from catbayes.llm.words import hashed_words
 from catbayes.sources.storage import run_folder, written
 
-#: Number of words that have restaurants of their own.
+#: Number of words whose restaurants are known to all tasks.
 FREQUENT = 1024
 #: Restaurant 0 serves all words, 1 to 256 those after each last byte.
 FIRST_WORD = 257
@@ -63,9 +67,13 @@ RUN = 4096
 #: Follows every text, both as a word and as its last byte, which no word has.
 END = 10
 
+#: Tokens for each group of rarer contexts that is seated at once.
+GROUP_TOKENS = 1_000_000
+
 #: For each word of a block of texts: how many customers it has in which
 #: restaurants, and for rare words the restaurant and text of each occurrence.
-WORD_ROW = "word long, cells binary, first_text long, places binary"
+#: ``contexts`` are the words before, where these are rare, plus 1 in training texts.
+WORD_ROW = "word long, cells binary, first_text long, places binary, contexts binary"
 TEXT_ROW = "text_key long, held_out boolean, n_tokens long, frequent binary"
 
 
@@ -98,12 +106,17 @@ class Contexts:
 
 
 def frequent_words(texts: DataFrame) -> Contexts:
-    """The FREQUENT most frequent words of ``texts``."""
+    """The FREQUENT most frequent words of ``texts``.
+
+    Words too rare in a batch to be among them are not shuffled.  Should one be
+    missed for that, it is treated as the rarer words are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, last, _ = tokens_of(batch.column(0))
+            least = len(words) / (64 * FREQUENT)
             words, n = np.unique(words | last, return_counts=True)  # the low bits are free
+            words, n = words[n >= least], n[n >= least]
             endings = words & 255
             yield pa.RecordBatch.from_pydict({"word": words - endings, "ending": endings.astype(np.int32), "n": n})
 
@@ -143,21 +156,23 @@ def sorting_order(numbers: np.ndarray) -> np.ndarray:
     return order if (ordered[1:] >= ordered[:-1]).all() else np.argsort(numbers)
 
 
-def word_rows(words: np.ndarray, places: np.ndarray, texts: np.ndarray, learned: np.ndarray,
+def word_rows(words: np.ndarray, places: np.ndarray, texts: np.ndarray, contexts: np.ndarray,
               rare: np.ndarray, first_text: int) -> pa.RecordBatch:
     """One row for each word of a block.  A restaurant is in the low bits of
-    each number; above it stand the customers that ``learned`` words have
+    each number; above it stand the customers that words of training texts have
     there, or the text, counted from ``first_text``, that holds a rare word."""
-    cells, counts = np.unique((words | places)[learned], return_counts=True)
+    cells, counts = np.unique((words | places)[contexts & 1 == 1], return_counts=True)
     order = sorting_order(words)
-    words, places, texts, rare = words[order], places[order], texts[order], rare[order]
+    words, places, texts, contexts, rare = (a[order] for a in (words, places, texts, contexts, rare))
+    after_rare = rare & (places < FIRST_WORD)
     starts = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
     cell_ends = np.r_[np.searchsorted(cells, words[starts]), len(cells)]
-    text_ends = np.r_[0, np.cumsum(rare)][np.r_[starts, len(words)]]
+    text_ends, context_ends = (np.r_[0, np.cumsum(a)][np.r_[starts, len(words)]] for a in (rare, after_rare))
     return pa.RecordBatch.from_pydict({
         "word": words[starts], "cells": binaries(counts << LOW_BITS | cells & LOW, cell_ends),
         "first_text": np.full(len(starts), first_text),
-        "places": binaries((texts << LOW_BITS | places)[rare].astype(np.uint32), text_ends)})
+        "places": binaries((texts << LOW_BITS | places)[rare].astype(np.uint32), text_ends),
+        "contexts": binaries(contexts[after_rare], context_ends)})
 
 
 def counted_texts(texts: DataFrame, contexts: Contexts, path: str) -> DataFrame:
@@ -180,21 +195,24 @@ def counted_texts(texts: DataFrame, contexts: Contexts, path: str) -> DataFrame:
         for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
             types = {"id": batch.column("id").type, "text_key": pa.int64(), "held_out": pa.bool_(),
                      "n_tokens": pa.int64(), "frequent": pa.binary(), "word": pa.int64(), "cells": pa.binary(),
-                     "first_text": pa.int64(), "places": pa.binary()}
+                     "first_text": pa.int64(), "places": pa.binary(), "contexts": pa.binary()}
             words, last, sizes = tokens_of(batch.column("text"))
             rank = contexts.rank(words)
             after = np.where(rank >= 0, FIRST_WORD + rank, 1 + last.astype(np.int64))
             places = np.r_[after[-1], after[:-1]]  # the last token is an END
             keys = next_key + np.arange(len(sizes))
             next_key += len(sizes)
+            learned = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+            before = np.r_[words[-1], words[:-1]] | np.repeat(learned, sizes)
             often = rank >= 0
-            ends = np.r_[0, np.cumsum(often)][np.r_[0, np.cumsum(sizes)]]
+            after_rare = often & (places < FIRST_WORD)
+            ends, context_ends = (np.r_[0, np.cumsum(a)][np.r_[0, np.cumsum(sizes)]] for a in (often, after_rare))
             codes = (rank[often] << LOW_BITS | places[often]).astype(np.uint32)
             yield filled(pa.RecordBatch.from_pydict({
                 "id": batch.column("id"), "text_key": keys, "held_out": batch.column("held_out"),
-                "n_tokens": sizes, "frequent": binaries(codes, ends)}))
-            learned = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-            block.append((words, places, np.repeat(keys - first, sizes), np.repeat(learned, sizes), ~often))
+                "n_tokens": sizes, "frequent": binaries(codes, ends),
+                "contexts": binaries(before[after_rare], context_ends)}))
+            block.append((words, places, np.repeat(keys - first, sizes), before, ~often))
             if sum(len(b[0]) for b in block) >= BLOCK_WORDS:
                 yield filled(word_rows(*map(np.concatenate, zip(*block)), first))
                 first, block = next_key, []
@@ -456,7 +474,8 @@ def summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
 
 def sums_batch(keys: np.ndarray, score: np.ndarray, base: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(
-        {"text_key": keys, "score": score, "base_score": base, "n_known": known.astype(np.int64)})
+        {"text_key": keys, "score": score.astype(float), "base_score": base.astype(float),
+         "n_known": known.astype(np.int64)})
 
 
 def packed_sums(keys: np.ndarray, score: np.ndarray, base: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
@@ -491,18 +510,92 @@ def base_log(customers: np.ndarray, n_tokens: int, n_words: int) -> np.ndarray:
     return np.log10((customers + 1) / (n_tokens + n_words + 1))
 
 
-def rare_word_sums(rows: DataFrame, counts: DataFrame, totals: Totals, n_tokens: int) -> DataFrame:
-    """What the rare words add to the texts that hold them.
+#: A word after one of the rarer contexts: that context, plus 1 in training texts,
+#: the text, the word's probability in the parent restaurant, and 32 bits of the
+#: word's number, which tell apart the words after one context.
+FOLLOWER = np.dtype([("context", np.int64), ("text", np.int64), ("above", np.float32), ("word", np.uint32)])
+
+
+def followers(contexts: np.ndarray, texts: np.ndarray, above: np.ndarray, words: np.ndarray) -> np.ndarray:
+    rows = np.zeros(len(contexts), FOLLOWER)
+    rows["context"], rows["text"], rows["above"], rows["word"] = contexts, texts, above, words >> LOW_BITS & 0xFFFFFFFF
+    return rows
+
+
+def grouped(parts: Iterator[np.ndarray], n_groups: int) -> Iterator[pa.RecordBatch]:
+    """Followers as one row for each group of contexts, many at a time."""
+    held: list[np.ndarray] = []
+
+    def rows() -> pa.RecordBatch:
+        together = np.concatenate(held)
+        group = (together["context"] >> LOW_BITS) % n_groups
+        order = np.argsort(group, kind="stable")
+        numbers, starts = np.unique(group[order], return_index=True)
+        return pa.RecordBatch.from_pydict(
+            {"context_group": numbers, "parts": binaries(together[order], np.r_[starts, len(order)])})
+
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) >= HELD_SUMS:
+            yield rows()
+            held.clear()
+    if held:
+        yield rows()
+
+
+def probabilities_after(parts: np.ndarray) -> np.ndarray:
+    """The probability of each follower in the restaurant of its context, averaged over samples."""
+    order = np.lexsort((parts["word"], parts["context"] >> 1))
+    parts = parts[order]
+    context, word = parts["context"] >> 1, parts["word"]
+    new_context = np.r_[True, context[1:] != context[:-1]]
+    new_cell = new_context | np.r_[True, word[1:] != word[:-1]]
+    first, cell_of = np.flatnonzero(new_cell), np.cumsum(new_cell) - 1
+    place = (np.cumsum(new_context) - 1)[first]
+    counts = np.bincount(cell_of, parts["context"] & 1)
+    customers = np.bincount(place, counts)
+    above, cells = parts["above"][first].astype(float), context[first] ^ word[first].astype(np.int64)
+    tables, total = np.minimum(counts, 1), np.zeros(len(first))
+    for turn in range(WARM_UP + SAMPLES):
+        others = np.bincount(place, tables)[place] - tables
+        drawn = drawn_tables(counts, STRENGTH + DISCOUNT * others, above, uniform(cells, turn))
+        tables = np.minimum(counts, drawn)  # none for words that no training text has here
+        if turn >= WARM_UP:
+            free = STRENGTH + DISCOUNT * np.bincount(place, tables)
+            total += (counts - DISCOUNT * tables + free[place] * above) / (STRENGTH + customers[place])
+    p = np.empty(len(parts))
+    p[order] = (total / SAMPLES)[cell_of]
+    return p
+
+
+def sums_after_rare_words(grouped_followers: DataFrame) -> DataFrame:
+    """What the words after rarer contexts add to the scores of texts, packed."""
+
+    def score(group: pa.Table) -> pa.Table:
+        parts, _ = pieces(group.column("parts").combine_chunks(), FOLLOWER)
+        none = np.zeros(len(parts))
+        sums = summed([(parts["text"], np.log10(probabilities_after(parts)), none, none)])
+        return pa.Table.from_batches([packed_sums(*sums)])
+
+    return grouped_followers.groupBy("context_group").applyInArrow(score, "first_text long, parts binary")
+
+
+def rare_words(rows: DataFrame, counts: DataFrame, totals: Totals, n_tokens: int,
+               n_groups: int) -> tuple[DataFrame, DataFrame]:
+    """What the rare words add to the texts that hold them, packed, and those
+    after rarer contexts, grouped, which add nothing to the score yet.
 
     The counts of a word come before its places, so that tasks read on without
     holding all places of a word."""
-    learned = counts.select("word", F.lit(-1).cast("long").alias("first_text"), F.col("cells").alias("numbers"))
-    places = rows.where(F.octet_length("places") > 0).select("word", "first_text", F.col("places").alias("numbers"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    learned = counts.select("word", F.lit(-1).cast("long").alias("first_text"), F.col("cells").alias("numbers"),
+                            F.lit(None).cast("binary").alias("contexts"))
+    places = rows.where(F.octet_length("places") > 0).select(
+        "word", "first_text", F.col("places").alias("numbers"), "contexts")
+
+    def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Of each occurrence: word, text, restaurant, probability and the
+        word's customers; then the contexts of those after rarer ones."""
         cells, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        held: list[tuple[np.ndarray, ...]] = []
-        size = 0
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -514,13 +607,21 @@ def rare_word_sums(rows: DataFrame, counts: DataFrame, totals: Totals, n_tokens:
             if len(packed):
                 words = np.repeat(found_in.column("word").to_numpy(), per_row)
                 texts = np.repeat(found_in.column("first_text").to_numpy(), per_row) + (packed >> LOW_BITS)
+                at = (packed & LOW).astype(np.int64)
                 seating = Seating(cells, n, totals)
-                p = Lookup(seating).of(words, (packed & LOW).astype(np.int64))
                 customers = found(seating.words, seating.customers, words, np.zeros(len(words)))
-                held.append((texts, np.log10(p), base_log(customers, n_tokens, totals.n_words), customers > 0))
-                size += len(words)
+                yield (words, texts, at, Lookup(seating).of(words, at), customers,
+                       pieces(found_in.column("contexts"), np.int64)[0])
             last = np.searchsorted(cells, batch.column("word")[-1].as_py())  # its places may go on
             cells, n = cells[last:], n[last:]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        size = 0
+        for words, texts, at, p, customers, _ in seated(batches):
+            held.append((texts, np.where(at < FIRST_WORD, 0, np.log10(p)),
+                         base_log(customers, n_tokens, totals.n_words), customers > 0))
+            size += len(words)
             if size >= HELD_SUMS:
                 held = [summed(held)]
                 size = len(held[0][0])
@@ -530,18 +631,30 @@ def rare_word_sums(rows: DataFrame, counts: DataFrame, totals: Totals, n_tokens:
         if held:
             yield packed_sums(*summed(held))
 
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts() -> Iterator[np.ndarray]:
+            for words, texts, at, p, _, contexts in seated(batches):
+                after = at < FIRST_WORD
+                yield followers(contexts, texts[after], p[after], words[after])
+
+        return grouped(parts(), n_groups)
+
     in_order = learned.unionByName(places).repartition("word").sortWithinPartitions("word", "first_text")
-    return unpacked_sums(in_order.mapInArrow(score, "first_text long, parts binary"))
+    return (in_order.mapInArrow(score, "first_text long, parts binary"),
+            in_order.mapInArrow(forward, "context_group long, parts binary"))
 
 
-def frequent_word_sums(rows: DataFrame, counts: DataFrame, contexts: Contexts, totals: Totals,
-                       n_tokens: int) -> DataFrame:
+def frequent_words_in(rows: DataFrame, counts: DataFrame, contexts: Contexts, totals: Totals, n_tokens: int,
+                      n_groups: int) -> tuple[DataFrame, DataFrame]:
     """What the frequent words add to each text, from one table of their
-    probabilities in all restaurants."""
+    probabilities in all restaurants, and those after rarer contexts, grouped,
+    which add nothing to the score yet."""
     known = counts.where(F.col("word").isin(contexts.words.tolist())).orderBy("word").toArrow()
     seating = Seating(*cells_of(*(known.column(name).combine_chunks() for name in ("word", "cells"))), totals)
     words, places = np.repeat(contexts.words, 1 << LOW_BITS), np.tile(np.arange(1 << LOW_BITS), len(contexts.words))
-    logs = np.log10(Lookup(seating).of(words, np.minimum(places, RESTAURANTS - 1)))
+    p = Lookup(seating).of(words, np.minimum(places, RESTAURANTS - 1))
+    logs = np.where(places < FIRST_WORD, 0, np.log10(p))
+    above = p.reshape(-1, 1 << LOW_BITS)[:, :FIRST_WORD].copy()
     base = base_log(seating.customers, n_tokens, totals.n_words)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -551,7 +664,21 @@ def frequent_word_sums(rows: DataFrame, counts: DataFrame, contexts: Contexts, t
             yield sums_batch(batch.column("text_key").to_numpy(), np.bincount(text, logs[codes], batch.num_rows),
                              np.bincount(text, base[codes >> LOW_BITS], batch.num_rows), per_text)
 
-    return rows.where("text_key is not null").select("text_key", "frequent").mapInArrow(score, SUMS)
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts() -> Iterator[np.ndarray]:
+            for batch in batches:
+                codes, _ = pieces(batch.column("frequent"), np.uint32)
+                before, per_text = pieces(batch.column("contexts"), np.int64)
+                codes = codes[codes & LOW < FIRST_WORD]
+                rank = codes >> LOW_BITS
+                yield followers(before, np.repeat(batch.column("text_key").to_numpy(), per_text),
+                                above[rank, codes & LOW], contexts.words[rank])
+
+        return grouped(parts(), n_groups)
+
+    texts = rows.where("text_key is not null")
+    return (texts.select("text_key", "frequent").mapInArrow(score, SUMS),
+            texts.select("text_key", "frequent", "contexts").mapInArrow(forward, "context_group long, parts binary"))
 
 
 def scored_texts(texts: DataFrame, out_dir: str) -> DataFrame:
@@ -561,11 +688,16 @@ def scored_texts(texts: DataFrame, out_dir: str) -> DataFrame:
     contexts = frequent_words(texts.where("not held_out"))
     rows = counted_texts(texts, contexts, f"{out_dir}/split")
     counts = written(summed_counts(rows), f"{out_dir}/counts")
-    n_tokens = rows.where("not held_out").agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    sizes = dict(rows.where("text_key is not null").groupBy("held_out").agg(F.sum("n_tokens")).collect())
+    n_tokens, n_groups = sizes.get(False, 0), 1 + sum(sizes.values()) // GROUP_TOKENS
     totals = seated_totals(counts, contexts.parents())
-    sums = rare_word_sums(rows, counts, totals, n_tokens)
+    packed, after_rare = rare_words(rows, counts, totals, n_tokens, n_groups)
+    if len(contexts.words):
+        frequent, more = frequent_words_in(rows, counts, contexts, totals, n_tokens, n_groups)
+        after_rare = after_rare.unionByName(more)
+    sums = unpacked_sums(packed.unionByName(sums_after_rare_words(after_rare)))
     if len(contexts.words):
-        sums = sums.unionByName(frequent_word_sums(rows, counts, contexts, totals, n_tokens))
+        sums = sums.unionByName(frequent)
     per_text = sums.groupBy("text_key").agg(*(F.sum(c).alias(c) for c in ("score", "base_score", "n_known")))
     return (rows.where("text_key is not null").select("text_key", "id", "held_out", "n_tokens")
             .join(per_text, "text_key")

@@ -58,6 +58,27 @@ def test_odd_rows(spark, odd_docs, no_docs, out_dir, monkeypatch):
     assert len(unlearned) == len(got) and all(r.n_known == r.train_tokens == 0 for r in unlearned)
 
 
+def test_rare_words_foretell_what_follows(spark, out_dir, monkeypatch):
+    """Made-up names that always come in the same pairs and all end alike."""
+    monkeypatch.setattr(pitman_yor, "FREQUENT", 1)
+    pairs = [f"first{i}x second{i}x" for i in range(40)]
+    rows = [(i, False, " ".join(pairs[i:] + pairs[:i])) for i in range(10)]
+    rows += [(100, True, "first3x second3x first8x second8x"), (101, True, "first3x second8x first8x second3x")]
+    texts = spark.createDataFrame(rows, "id long, held_out boolean, text string")
+    scores = {r.id: r.score for r in pitman_yor.scored_texts(texts, out_dir).collect()}
+    assert scores[100] > scores[101] + 3
+
+
+def test_probabilities_after_a_rare_word_add_up_to_one():
+    above = np.array([0.5, 0.2, 0.2, 0.1])  # of all words there are
+    seen = np.array([0, 0, 0, 1, 2])  # in training texts; the last word is new here
+    words = np.r_[seen, np.arange(4)] << pitman_yor.LOW_BITS
+    contexts = (7 << pitman_yor.LOW_BITS) + np.r_[np.ones(5, int), np.zeros(4, int)]
+    parts = pitman_yor.followers(contexts, np.zeros(9), above[np.r_[seen, np.arange(4)]], words)
+    p = pitman_yor.probabilities_after(parts)
+    assert p[5:].sum() == pytest.approx(1) and p[5] > p[6] > p[8]
+
+
 def test_hashes_tell_words_apart(monkeypatch):
     """Texts cut into small pieces give the words of the plain splitter."""
     monkeypatch.setattr(words, "PIECE", 7)
