@@ -7,6 +7,8 @@ higher-order functions) and never crosses into Python.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ def col_of(c: str | Column) -> Column:
 
 def strip_final_cr(value: str | Column) -> Column:
     """Drop one carriage return that ends the text (a Windows line end)."""
-    return F.regexp_replace(col_of(value), "\\r\\z", "")
+    text = col_of(value)
+    return F.when(text.endswith("\r"), F.regexp_replace(text, "\\r\\z", "")).otherwise(text)
 
 
 def split_fields(value: str | Column, sep: str = TAB) -> Column:
@@ -40,8 +43,9 @@ def split_fields(value: str | Column, sep: str = TAB) -> Column:
 
     The result always has at least one element: a blank line gives ``[""]``.
     """
-    body = F.regexp_replace(strip_final_cr(value), _quoted(sep) + "+\\z", "")
-    return F.split(body, _quoted(sep), -1)
+    text = strip_final_cr(value)
+    body = F.when(text.endswith(sep), F.regexp_replace(text, _quoted(sep) + "+\\z", "")).otherwise(text)
+    return F.split(body, re.escape(sep), -1)  # one plain character is split at without a regular expression
 
 
 def last_field(fields: str | Column) -> Column:
