@@ -60,16 +60,16 @@ def count_rows(labelled: DataFrame, by: Sequence[str] = (), vec: str = "features
     Every row is exploded into its non-null cells plus one class cell, so a
     single scan and a single shuffle produce both tables; kind is
     ``'class'`` (pos and value null) or ``'value'``."""
-    cell = F.struct(F.lit(-1).alias("pos"), F.lit(None).cast("string").alias("value"))
-    cells_of = F.transform(F.col(vec), lambda v, i: F.struct(i.alias("pos"), v.alias("value")))
+    class_cell = F.array(F.lit(None).cast("string"))
     times = F.lit(1).cast("long") if weight is None else F.col(weight)
     exploded = (labelled
-                .select(*by, "label", times.alias("_times"), F.inline(F.concat(F.array(cell), cells_of)))
-                .where((F.col("pos") < 0) | F.col("value").isNotNull()))
+                .select(*by, "label", times.alias("_times"),
+                        F.posexplode(F.concat(class_cell, vec)).alias("pos", "value"))
+                .where((F.col("pos") == 0) | F.col("value").isNotNull()))
     counts = exploded.groupBy(*by, "pos", "value", "label").agg(F.sum("_times").alias("n"))
-    is_class = F.col("pos") < 0
+    is_class = F.col("pos") == 0
     return counts.select(*by, F.when(is_class, "class").otherwise("value").alias("kind"),
-                         F.when(~is_class, F.col("pos")).alias("pos"), "value", "label", "n")
+                         F.when(~is_class, F.col("pos") - 1).alias("pos"), "value", "label", "n")
 
 
 def pooled_pairs(labelled: DataFrame, vec: str = "features") -> DataFrame:
