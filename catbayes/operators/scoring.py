@@ -122,13 +122,13 @@ def class_hit_scores(vectors: DataFrame, classes: DataFrame, likelihoods: DataFr
 
 def best_class(vectors: DataFrame, priors: DataFrame, likelihoods: DataFrame,
                by: Sequence[str] = (), vec: str = "features", log_space: bool = False,
-               unseen: str = "skip") -> DataFrame:
-    """``by..., features, prediction, score`` for each distinct vector.
+               unseen: str = "skip", keep: Sequence[str] = ()) -> DataFrame:
+    """``by..., features, keep..., prediction, score`` for each distinct vector.
 
     In product space a class needs a score above 0 to be predicted; in log
     space (sums of logarithms, no underflow) any finite score counts."""
     by = list(by)
-    vectors = numbered(vectors, by, vec)
+    vectors = numbered(vectors, by, vec, keep)
     classes = _stored(ranked_classes(priors, by))
     per_class = class_hit_scores(vectors, classes, likelihoods, by, vec, log_space, unseen)
     valid = F.col("score") > (F.lit(float("-inf")) if log_space else F.lit(0.0))
@@ -151,7 +151,7 @@ def best_class(vectors: DataFrame, priors: DataFrame, likelihoods: DataFrame,
     hl = F.col("best.label")
     hs = -F.col("best.neg")
     pick_hit = hl.isNotNull() & (fl.isNull() | (hs > fs) | ((hs == fs) & (hl < fl)))
-    return scored.select(*by, vec,
+    return scored.select(*by, vec, *keep,
                          F.when(pick_hit, hl).otherwise(fl).alias("prediction"),
                          F.when(pick_hit, hs).otherwise(fs).alias("score"))
 

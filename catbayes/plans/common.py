@@ -46,11 +46,12 @@ def classify(train: DataFrame, test: DataFrame, by: Sequence[str] = (),
 
 def classify_counted(counted: DataFrame, model: CountModel | ProbabilityTable, denominator: str = "features") -> DataFrame:
     """``by..., features, label, n`` (see ``counting.counted_vectors``) with
-    ``prediction`` and ``correct`` added; pass a written table, since it is
-    read twice."""
-    vectors = counting.distinct_vectors(counted, model.by)
-    found = best_class(vectors, *model.scoring_tables(denominator), model.by)
-    return mark_correct(attach_predictions(counted, found, model.by))
+    ``prediction`` and ``correct`` added.  Each vector carries its labels along,
+    so that predictions need not be joined back."""
+    key = [*model.by, "features"]
+    rows = F.collect_list(F.struct(*(c for c in counted.columns if c not in key))).alias("_rows")
+    found = best_class(counted.groupBy(*key).agg(rows), *model.scoring_tables(denominator), model.by, keep=["_rows"])
+    return mark_correct(found.select(*key, "prediction", F.inline("_rows")).select(*counted.columns, "prediction"))
 
 
 def holdout_verdicts(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ("line_id",),

@@ -29,5 +29,5 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def written(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """``df`` written to ``path`` as Parquet and read back: later steps start
     from the files, so a lost executor costs no recomputation."""
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
