@@ -7,6 +7,8 @@ be repeated or arrive out of order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ from catbayes.plans.incremental import CountStore, summed
 from catbayes.plans.respondents import RESPONDENT_SCHEMA, answer_vector
 from catbayes.sources.batches import BatchTable
 from catbayes.sources.storage import written
-from catbayes.streaming.landing import landed_stream, process_landed, run_batches
+from catbayes.streaming.landing import process_landed
 
 ANSWERS_SCHEMA = "respondent_id bigint, revision int, features array<string>, label string"
+REVISION = ["respondent_id", "revision"]
 
 
 def highest_revisions(rows: DataFrame) -> DataFrame:
@@ -63,29 +66,43 @@ def stream_respondent_model(spark: SparkSession, landing_dir: str, store_dir: st
     return counts.model()
 
 
-def scored(rows: DataFrame, model: CountModel) -> DataFrame:
-    """``rows`` with their ``features`` and the model's ``prediction``."""
-    rows = answer_vector(rows)
-    found = best_class(counting.distinct_vectors(rows), *model.scoring_tables())
-    return rows.join(found.select("features", "prediction"), "features", "left")
+def seen_revisions(spark: SparkSession, out_dir: str) -> BatchTable:
+    """The revisions that earlier batches brought.  They are stored rather than
+    held in the stream's state, which would keep all of them in memory."""
+    return BatchTable(spark, f"{out_dir}/seen", "respondent_id bigint, revision int", lambda rows: rows)
+
+
+def unseen(batch: DataFrame, seen: BatchTable) -> DataFrame:
+    """The deliveries of a batch that no earlier one brought, each once:
+    copies may come at any time."""
+    # One value for each key is faster than one for each column.
+    others = F.struct(*(c for c in batch.columns if c not in REVISION))
+    new = batch.join(seen.current(), REVISION, "left_anti").groupBy(*REVISION).agg(F.first(others).alias("_row"))
+    return new.select(*REVISION, "_row.*")
+
+
+def scored(rows: DataFrame, model: CountModel, keep: Sequence[str]) -> DataFrame:
+    """``keep...`` and the model's ``prediction`` for each row.
+
+    Few respondents give the same twelve answers, so rows are scored one by
+    one: joining predictions back to rows would cost more than it saves."""
+    return best_class(answer_vector(rows), *model.scoring_tables(), keep=keep).select(*keep, "prediction")
 
 
 def stream_score_respondents(spark: SparkSession, model: CountModel, landing_dir: str, out_dir: str,
                              checkpoint_dir: str, files_per_batch: int = 100) -> DataFrame:
     """Predict the class of every delivery: ``respondent_id, revision,
-    prediction``.
-
-    Repeats are dropped by the stream's state, which remembers every revision
-    seen, since copies may come at any time."""
-    deliveries = landed_stream(spark, RESPONDENT_SCHEMA, landing_dir, files_per_batch)
+    prediction``.  Repeats are dropped."""
+    seen = seen_revisions(spark, out_dir)
 
     def score(batch: DataFrame, name: str) -> None:
-        # Written first: reading the batch twice would run the stream's state twice.
-        rows = written(batch, f"{out_dir}/deliveries/{name}", mode="overwrite")
-        scored(rows, model).select("respondent_id", "revision", "prediction") \
-            .write.mode("overwrite").parquet(f"{out_dir}/predictions/{name}")
+        if seen.has(name):
+            return
+        rows = written(unseen(batch, seen), f"{out_dir}/deliveries/{name}", mode="overwrite")
+        scored(rows, model, REVISION).write.mode("overwrite").parquet(f"{out_dir}/predictions/{name}")
+        seen.add(name, rows)  # last: until then a repeated batch finds the same deliveries new
 
-    run_batches(deliveries.dropDuplicates(["respondent_id", "revision"]), checkpoint_dir, score)
+    process_landed(spark, RESPONDENT_SCHEMA, landing_dir, checkpoint_dir, score, files_per_batch)
     return (spark.read.schema("respondent_id bigint, revision int, prediction string")
             .option("recursiveFileLookup", "true").parquet(f"{out_dir}/predictions"))
 
@@ -101,20 +118,24 @@ def stream_daily_accuracy(spark: SparkSession, model: CountModel, landing_dir: s
     days = BatchTable(
         spark, f"{out_dir}/days", "survey_day date, n bigint, correct bigint, late bigint",
         lambda rows: rows.groupBy("survey_day").agg(*(F.sum(c).alias(c) for c in ("n", "correct", "late"))))
-    deliveries = landed_stream(spark, RESPONDENT_SCHEMA, landing_dir, files_per_batch)
+    seen = seen_revisions(spark, out_dir)
     delay = F.unix_micros("ingested_at") - F.unix_micros("surveyed_at")
 
     def tally(batch: DataFrame, name: str) -> None:
-        rows = written(batch.withColumn("late", delay > hours_late * 3_600_000_000), f"{out_dir}/batches/{name}",
+        if seen.has(name):
+            return
+        new = unseen(batch, seen).withColumn("late", delay > hours_late * 3_600_000_000)
+        rows = written(new.withColumn("survey_day", utc_date("surveyed_at")), f"{out_dir}/batches/{name}",
                        mode="overwrite")
-        rows.where("late").write.mode("overwrite").parquet(f"{out_dir}/late/{name}")
-        labelled = scored(rows.where("NOT late AND income_band IS NOT NULL"), model)
+        rows.where("late").drop("survey_day").write.mode("overwrite").parquet(f"{out_dir}/late/{name}")
+        labelled = scored(rows.where("NOT late AND income_band IS NOT NULL"), model, ["survey_day", "income_band"])
         correct = F.count_if(F.col("prediction") == F.col("income_band"))
         none = F.lit(0).cast("long")
-        day = utc_date("surveyed_at").alias("survey_day")
-        on_time = labelled.groupBy(day).agg(F.count("*").alias("n"), correct.alias("correct"), none.alias("late"))
-        late = rows.where("late").groupBy(day).agg(none.alias("n"), none.alias("correct"), F.count("*").alias("late"))
+        on_time = labelled.groupBy("survey_day").agg(F.count("*").alias("n"), correct.alias("correct"), none.alias("late"))
+        late = rows.where("late").groupBy("survey_day").agg(
+            none.alias("n"), none.alias("correct"), F.count("*").alias("late"))
         days.add(name, on_time.unionByName(late))
+        seen.add(name, rows)  # last: until then a repeated batch finds the same deliveries new
 
-    run_batches(deliveries.dropDuplicates(["respondent_id", "revision"]), checkpoint_dir, tally)
+    process_landed(spark, RESPONDENT_SCHEMA, landing_dir, checkpoint_dir, tally, files_per_batch)
     return days.current()

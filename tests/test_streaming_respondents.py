@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,6 +121,19 @@ def test_daily_accuracy_sets_late_deliveries_apart(spark, out_dir):
     assert sorted(r.respondent_id for r in late.collect()) == [3, 6]
 
 
+def test_seen_revisions_are_stored_not_held_in_memory(spark, out_dir):
+    """The streams have no state that grows with every delivery, and still drop repeats."""
+    model = model_of_sectors(spark)
+    for name, job in (("scores", stream_score_respondents), ("days", stream_daily_accuracy)):
+        out = f"{out_dir}/{name}"
+        for part in (DELIVERIES[:3], DELIVERIES[1:]):
+            land(spark, f"{out}/landing", part)
+            job(spark, model, f"{out}/landing", f"{out}/out", f"{out}/checkpoint", files_per_batch=1)
+        assert not (Path(out) / "checkpoint/state").exists()
+        seen = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/out/seen/v*")
+        assert sorted(map(tuple, seen.collect())) == sorted({row[:2] for row in DELIVERIES})
+
+
 def test_snapshot_merges_later_deliveries(spark, out_dir):
     stored = respondent_snapshot(spark, f"{out_dir}/snapshot")
     for rows in (DELIVERIES[1:3], DELIVERIES[:1], DELIVERIES[3:]):  # the second holds a lower revision
